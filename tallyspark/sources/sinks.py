@@ -21,8 +21,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         spark.read.format("parquet").load(path).schema
         return True
     except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if exc.getCondition() == "PATH_NOT_FOUND":
             return False
+        if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            # The folder exists but holds no data file yet (an empty partitioned table).
+            return True
         raise
 
 
@@ -44,7 +47,7 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table with its declared schema; hidden partition columns are dropped."""
-    return spark.read.format("parquet").load(path).select(
+    return spark.read.schema(schema).format("parquet").load(path).select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

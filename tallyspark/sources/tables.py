@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tallyspark.session import apply_required_conf
+
 CHAR_EVENTS = T.StructType([
     T.StructField("random_character", T.StringType()),
     T.StructField("random_digit", T.LongType()),
@@ -85,7 +87,12 @@ INPUT_SCHEMAS = {
 
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one of the input tables stored as ``{root}/{name}.parquet``."""
+    """Read one of the input tables stored as ``{root}/{name}.parquet``.
+
+    Also pins the session settings the jobs' time and JSON semantics rely on (UTC, last
+    duplicate key wins).
+    """
+    apply_required_conf(spark)
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
