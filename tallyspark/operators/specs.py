@@ -6,8 +6,9 @@ Plan:
    flattening of paths -> path items -> parameter lists are higher-order functions over
    that one row (narrow, no shuffle).
 2. ``walk``: schema nodes are expanded one depth level at a time (explode of ``properties``
-   and ``items``); each level is a narrow step over the previous one, checkpointed so that
-   plans stay one level deep. The loop is bounded by the deepest document.
+   and ``items``); each level is a narrow step that reads the previous level once and is
+   checkpointed, so plans stay one level deep however deep documents nest. The loop is
+   bounded by the deepest document.
 3. ``fold``: examples and annotated node JSON are computed bottom-up, one level at a time.
    A level's results are grouped by parent pointer and joined to the level above (one
    shuffle per level, keyed by ``(spec_id, pointer)``; no level is ever collected).
@@ -102,20 +103,25 @@ def _children(level: DataFrame) -> DataFrame:
                            F.col("c.node").alias("node"))
 
 
+def _keep(df: DataFrame) -> DataFrame:
+    """Checkpoint a level: it cuts the lineage, so the next level's plan (and every plan
+    description Spark builds for it) stays one level deep however deep documents nest."""
+    return df.checkpoint()
+
+
 def walk(roots: DataFrame, max_depth: int = MAX_DEPTH) -> list[DataFrame]:
     """Visited schema nodes, one frame per depth, starting from ``roots``
-    ``(spec_id, pointer, node)``. Each level is checkpointed, which cuts its lineage so the
-    plan of the next level stays one level deep."""
+    ``(spec_id, pointer, node)``. Each level reads the previous one once."""
     checkpoint_root(roots.sparkSession)
-    level = _classify(roots.select(
+    level = _keep(_classify(roots.select(
         "spec_id", "pointer", F.lit(None).cast("string").alias("parent"),
         F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("kind"),
-        "node")).withColumn("depth", F.lit(0)).checkpoint()
+        "node")).withColumn("depth", F.lit(0)))
     levels = [level]
     depth = 0
     while True:
         depth += 1
-        nxt = _classify(_children(level)).withColumn("depth", F.lit(depth)).checkpoint()
+        nxt = _keep(_classify(_children(level)).withColumn("depth", F.lit(depth)))
         if nxt.isEmpty():
             return levels
         if depth > max_depth:
@@ -199,7 +205,7 @@ def fold(levels: list[DataFrame], seed: int = SEED) -> list[DataFrame]:
             nodes = (level.join(kids, (level.spec_id == kids.k_spec) & (level.pointer == kids.k_parent), "left")
                      .drop("k_spec", "k_parent")
                      .withColumn("kids", F.expr(f"coalesce(kids, CAST(array() AS {kid_type}))")))
-        done = _annotated_node(_example_columns(nodes, seed)).drop("kids").checkpoint()
+        done = _keep(_annotated_node(_example_columns(nodes, seed)).drop("kids"))
         results.append(done)
         below = done
     results.reverse()

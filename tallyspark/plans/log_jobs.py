@@ -275,3 +275,15 @@ def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("object_name").alias("objects"))
             .where(F.col("copies") >= 2)
             .select("payload", F.col("copies").cast("bigint"), F.col("objects").cast("bigint")))
+
+
+# ---- reference SQL (DuckDB, over views named as the input tables) ------------------------
+
+SCAN_LOG_FILES_SQL = """
+SELECT object_name, size_bytes, created_at FROM log_objects WHERE starts_with(object_name, 'stdout/')
+"""
+
+DROP_BLANK_LINES_SQL = """
+SELECT object_name, line_no, CAST(octet_length(line) AS BIGINT) AS bytes FROM log_lines
+WHERE starts_with(object_name, 'stdout/') AND octet_length(line) > 0
+"""

@@ -248,3 +248,53 @@ def snapshot_backfill(spark: SparkSession, root: str, out_path: str | None = Non
     ensure_history(spark, out_path)
     append_snapshot(spark, out_path, backfill_history(char_events(spark, root)))
     return read_history(spark, out_path)
+
+
+# ---- reference SQL (DuckDB, over views named as the input tables) ------------------------
+
+SCAN_EVENTS_SQL = "SELECT random_digit, random_character FROM char_events"
+
+GLOBAL_MAX_SQL = """
+SELECT random_character, random_digit, max(random_digit) OVER () AS max_digit FROM char_events
+"""
+
+GLOBAL_COUNT_SQL = """
+SELECT random_character, random_digit, count(random_digit) OVER () AS count_all FROM char_events
+"""
+
+LATEST_SNAPSHOT_SQL = """
+SELECT * FROM snapshot_history
+WHERE current_timestamp = (SELECT max(current_timestamp) FROM snapshot_history)
+"""
+
+MISSED_TICKS_SQL = """
+WITH runs AS (
+    SELECT DISTINCT to_timestamp(floor(epoch(current_timestamp) / 300) * 300) AS tick
+    FROM snapshot_history
+), span AS (SELECT min(tick) AS lo, max(tick) AS hi FROM runs)
+SELECT t.tick FROM span, unnest(generate_series(span.lo, span.hi, INTERVAL 5 MINUTE)) AS t(tick)
+WHERE t.tick NOT IN (SELECT tick FROM runs)
+"""
+
+DUPLICATE_RUNS_SQL = """
+WITH pairs AS (
+    SELECT to_timestamp(floor(epoch(current_timestamp) / 300) * 300) AS tick,
+           current_timestamp, character, count(*) AS n
+    FROM snapshot_history GROUP BY ALL
+)
+SELECT tick, count(DISTINCT current_timestamp) AS runs, CAST(sum(n) AS BIGINT) AS rows
+FROM pairs GROUP BY tick
+HAVING count(DISTINCT current_timestamp) >= 2 OR max(n) > 1
+"""
+
+SNAPSHOT_DELTAS_SQL = """
+WITH per_stamp AS (
+    SELECT character, current_timestamp, max(sum_digits) AS sum_digits
+    FROM snapshot_history GROUP BY character, current_timestamp
+)
+SELECT character, current_timestamp, sum_digits,
+       lag(current_timestamp) OVER w AS prev_timestamp,
+       sum_digits - lag(sum_digits) OVER w AS delta
+FROM per_stamp
+WINDOW w AS (PARTITION BY character ORDER BY current_timestamp)
+"""

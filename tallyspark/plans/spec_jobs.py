@@ -71,8 +71,8 @@ def _run(spark: SparkSession, root: str) -> SpecRun:
 def read_spec_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per JSON file under ``folder`` (any depth): spec_id (hash of the path),
     source_path and doc."""
-    files = (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-             .text(folder).select(F.col("_metadata.file_path").alias("source_path"),
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .text(folder, wholetext=True).select(F.col("_metadata.file_path").alias("source_path"),
                                   F.col("value").alias("doc")))
     return files.select(F.xxhash64("source_path").alias("spec_id"), "source_path",
                         F.lit(None).cast("timestamp").alias("uploaded_at"), "doc")
@@ -230,3 +230,13 @@ def incremental_spec_examples(spark: SparkSession, specs: DataFrame, out_path: s
         progress_path, PROGRESS)
     return (spark.read.schema(stored).parquet(out_path).where(F.col(BATCH_COLUMN) == batch)
             .select(*SPEC_OUTPUT.names))
+
+
+# ---- reference SQL (DuckDB, over views named as the input tables) ------------------------
+
+LATEST_SPECS_SQL = """
+SELECT source_path, spec_id, uploaded_at, doc FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_path ORDER BY uploaded_at DESC, spec_id DESC) AS rn
+    FROM api_specs)
+WHERE rn = 1
+"""
