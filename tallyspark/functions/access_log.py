@@ -117,27 +117,39 @@ def parse_integer(text: Column | str) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint"))
 
 
-def parse_log_time(text: Column | str) -> Column:
-    """Epoch seconds of 'd/Mon/yyyy:H:m:s offset'; NULL when the text is not a real time."""
+def time_parts(text: Column | str) -> Column:
+    """The 10 groups of TIME_PATTERN as an array (one regex pass), or NULL when the text
+    does not fit the pattern. A fitting text holds no separator character."""
     t = _c(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, TIME_PATTERN, i)
-
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.upper(part(2)))
-    second = part(6).cast("int")
-    off_hours = part(9).cast("int")
-    off_minutes = part(10).cast("int")
-    sign = F.when(part(8) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset = F.when(part(7) == "Z", F.lit(0)).otherwise(sign * (off_hours * 3600 + off_minutes * 60))
+    joined = F.regexp_replace(t, TIME_PATTERN, _SEPARATOR.join(f"${i}" for i in range(1, 11)))
+    return F.when(t.rlike(TIME_PATTERN), F.split(joined, _SEPARATOR, -1))
+
+
+def epoch_from_parts(parts: Column | str) -> Column:
+    """Epoch seconds from ``time_parts``: local time minus offset; NULL unless the parts
+    form a real calendar time with seconds below 60 and an offset below 24 hours."""
+    p = _c(parts)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.upper(p[1]))
+    year, second = p[2].cast("int"), p[5].cast("int")
+    off_hours, off_minutes = F.when(p[8] != "", p[8].cast("int")), F.when(p[9] != "", p[9].cast("int"))
+    is_z = p[6] == "Z"
+    sign = F.when(p[7] == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset = F.when(is_z, F.lit(0)).otherwise(sign * (off_hours * 3600 + off_minutes * 60))
     local = F.call_function(
-        "try_make_timestamp", part(3).cast("int"), month.cast("int"), part(1).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), second, F.lit("UTC"))
-    valid = (t.rlike(TIME_PATTERN) & (month > 0) & (second < 60) & (part(3).cast("int") >= 1)
-             & ((part(7) == "Z") | (off_hours < 24)))
+        "try_make_timestamp", year, month.cast("int"), p[0].cast("int"),
+        p[3].cast("int"), p[4].cast("int"), second, F.lit("UTC"))
+    valid = (p.isNotNull() & (month > 0) & (second < 60) & (year >= 1)
+             & (is_z | (off_hours < 24)))
     return F.when(valid & local.isNotNull(), F.unix_seconds(local) - offset)
 
 
+def parse_log_time(text: Column | str) -> Column:
+    """Epoch seconds of 'd/Mon/yyyy:H:m:s offset'; NULL when the text is not a real time.
+
+    For use on small frames; ``parse_lines`` computes ``time_parts`` in its own stage."""
+    return epoch_from_parts(time_parts(text))
+
+
 def epoch_to_timestamp(epoch: Column | str) -> Column:
     return F.timestamp_seconds(_c(epoch))
 

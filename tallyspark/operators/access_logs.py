@@ -91,10 +91,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     fields = extract_fields(envelopes(lines))
     keep = fields.columns
-    typed = _barrier(fields, keep,
+    split = _barrier(fields, keep,
                      status=AL.parse_integer("status_text"),
                      body_bytes_sent=AL.parse_integer("bytes_text"),
-                     epoch=AL.parse_log_time("time_text"))
+                     time_parts=AL.time_parts("time_text"))
+    typed = _barrier(split, keep + ["status", "body_bytes_sent"],
+                     epoch=AL.epoch_from_parts("time_parts"))
     reason = (F.when(F.col("problem").isNotNull(), F.lit("bad_envelope"))
               .when(~F.col("matched"), F.lit("no_match"))
               .when(F.col("status").isNull(), F.lit("bad_status"))
