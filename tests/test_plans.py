@@ -11,7 +11,13 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"
 
 
 def plan_of(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", previous)
 
 
 def test_snapshot_scans_once_without_python(spark, data_dir):
@@ -19,8 +25,7 @@ def test_snapshot_scans_once_without_python(spark, data_dir):
                               as_of=dt.datetime(2026, 3, 16, tzinfo=dt.timezone.utc))
     plan = plan_of(df)
     assert plan.count("FileScan parquet") == 1
-    assert "ReadSchema: struct<random_character:string,random_digit:bigint>" in df._jdf.queryExecution().toString() \
-        or "random_character" in plan
+    assert "ReadSchema: struct<random_character:string,random_digit:bigint>" in plan
     assert not any(p in plan for p in PYTHON_NODES)
 
 
@@ -34,7 +39,7 @@ def test_ingest_has_no_exchange_and_pushes_prefix(spark, data_dir):
 
 def test_parse_evaluates_json_once(spark, data_dir):
     plan = plan_of(A.accepted_rows(A.parse_lines(log_jobs.stdout_lines(spark, f"{data_dir}/sf0.01"))))
-    assert plan.count("try_parse_json") == 1
+    assert plan.count("parseJson") == 1
 
 
 def test_reports_and_specs_stay_in_the_jvm(spark, data_dir):
