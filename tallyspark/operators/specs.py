@@ -121,7 +121,8 @@ def walk(roots: DataFrame, max_depth: int = MAX_DEPTH) -> list[DataFrame]:
     depth = 0
     while True:
         depth += 1
-        nxt = _keep(_classify(_children(level)).withColumn("depth", F.lit(depth)))
+        # A lazy checkpoint is written by the job of the emptiness test itself.
+        nxt = _classify(_children(level)).withColumn("depth", F.lit(depth)).checkpoint(eager=False)
         if nxt.isEmpty():
             return levels
         if depth > max_depth:
