@@ -59,8 +59,10 @@ def top_request_urls(rows: DataFrame, k: int = 20) -> DataFrame:
 
 
 def top_clients(rows: DataFrame, k: int = 10) -> DataFrame:
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    """Top clients with their share; the total is summed from the per-client counts, so the
+    rows are parsed and aggregated once (the subquery reuses the aggregate's exchange)."""
     counts = rows.groupBy("remote_addr").agg(F.count(F.lit(1)).cast("bigint").alias("requests"))
+    total = counts.agg(F.sum("requests")).scalar()
     ranked = _ranked(counts, "remote_addr", k, [])
     return ranked.select("rank", "remote_addr", "requests",
                          (F.col("requests") / total).cast("double").alias("share"))
@@ -69,8 +71,8 @@ def top_clients(rows: DataFrame, k: int = 10) -> DataFrame:
 def heavy_hitters(rows: DataFrame, fraction: float = 0.01) -> DataFrame:
     """Clients with at least ``fraction`` of all rows; counts are exact (partial aggregation
     absorbs the hot keys), which is within any estimate tolerance."""
-    total = rows.agg(F.count(F.lit(1))).scalar()
     counts = rows.groupBy("remote_addr").agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).scalar()
     return (counts.where(F.col("n") >= total * F.lit(fraction))
             .select("remote_addr", F.col("n").cast("double").alias("requests_est")))
 
