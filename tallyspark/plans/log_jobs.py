@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from tallyspark.functions import access_log as AL
 from tallyspark.operators import access_logs as A
-from tallyspark.session import apply_required_conf, scratch_path
+from tallyspark.session import apply_required_conf, checkpoint_root, scratch_path
 from tallyspark.sources import sinks
 from tallyspark.sources.tables import (ACCESS_LOG, KEYED_ACCESS_LOG, REJECTED_LINES,
                                        log_lines, log_objects)
@@ -119,6 +119,7 @@ def incremental_ingest(spark: SparkSession, objects: DataFrame, lines: DataFrame
     same partition, so no line is ever appended twice. Returns the rows this run appended.
     """
     apply_required_conf(spark)
+    checkpoint_root(spark)
     point = last_processed(spark, progress_path) or since
     selected = A.select_objects(objects)
     if point is not None:
@@ -159,6 +160,7 @@ def merge_access_logs(spark: SparkSession, target_path: str, rows: DataFrame,
     merging the same rows again changes nothing.
     """
     apply_required_conf(spark)
+    checkpoint_root(spark)
     stored = T.StructType(list(KEYED_ACCESS_LOG.fields)
                           + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
     sinks.ensure_table(spark, target_path, stored, partition_by=[BUCKET_COLUMN])

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tallyspark.functions.snapshot import as_of_literal, minute_stamp, upper_character
 from tallyspark.operators import snapshots as S
-from tallyspark.session import apply_required_conf, scratch_path
+from tallyspark.session import apply_required_conf, checkpoint_root, scratch_path
 from tallyspark.sources import sinks
 from tallyspark.sources.tables import (ACCESS_LOG, EVENTS_TABLE, SNAPSHOT_HISTORY,
                                        char_events, snapshot_history)
@@ -60,6 +60,7 @@ def upsert_snapshot_tick(spark: SparkSession, history_path: str, snapshot: DataF
     ``snapshot`` holds one stamp. Only that stamp's day partition is read and rewritten.
     """
     ensure_history(spark, history_path)
+    checkpoint_root(spark)
     fresh = sinks.conform(with_run_partition(snapshot), STORED_HISTORY).checkpoint()
     stamps = fresh.select("current_timestamp", RUN_PARTITION).distinct().collect()
     if len(stamps) != 1:
@@ -78,6 +79,7 @@ def run_character_snapshot(spark: SparkSession, events: DataFrame, history_path:
     An empty input appends nothing.
     """
     apply_required_conf(spark)
+    checkpoint_root(spark)
     ensure_history(spark, history_path)
     snap = S.character_snapshot(events, as_of=as_of, rounding=rounding).checkpoint()
     if not snap.isEmpty():

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from tallyspark.functions import spec_json as J
 from tallyspark.operators import specs as SP
-from tallyspark.session import apply_required_conf, scratch_path
+from tallyspark.session import apply_required_conf, checkpoint_root, scratch_path
 from tallyspark.sources import sinks
 from tallyspark.sources.tables import api_specs
 
@@ -210,6 +210,7 @@ def incremental_spec_examples(spark: SparkSession, specs: DataFrame, out_path: s
     point is recorded, so a retried run replaces its own output. Returns this run's rows.
     """
     apply_required_conf(spark)
+    checkpoint_root(spark)
     stored = T.StructType(list(SPEC_OUTPUT.fields) + [T.StructField(BATCH_COLUMN, T.StringType())])
     sinks.ensure_table(spark, out_path, stored, partition_by=[BATCH_COLUMN])
     point = None

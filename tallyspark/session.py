@@ -20,7 +20,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
 }
@@ -43,7 +42,6 @@ def apply_required_conf(spark: SparkSession) -> None:
     """Set the SQL settings the JSON and time semantics depend on."""
     for key, value in REQUIRED_SQL_CONF.items():
         spark.conf.set(key, value)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
