@@ -73,7 +73,7 @@ def global_window(events: DataFrame, value: str = "random_digit") -> DataFrame:
                          F.count(value).over(w).alias("count_all"))
 
 
-# Reference statement of the per-character totals in the literal window form (table-wide
+# SQL statement of the per-character totals in the literal window form (table-wide
 # max and count as OVER () on every raw row, then grouped); tests compare the plan above
 # with it. ``{table}`` names a view with random_character and random_digit.
 CHARACTER_TOTALS_SQL = """

@@ -279,7 +279,7 @@ def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
             .select("payload", F.col("copies").cast("bigint"), F.col("objects").cast("bigint")))
 
 
-# ---- reference SQL (DuckDB, over views named as the input tables) ------------------------
+# ---- the same results stated in SQL (DuckDB, over views named as the input tables) ----
 
 SCAN_LOG_FILES_SQL = """
 SELECT object_name, size_bytes, created_at FROM log_objects WHERE starts_with(object_name, 'stdout/')

@@ -252,7 +252,7 @@ def snapshot_backfill(spark: SparkSession, root: str, out_path: str | None = Non
     return read_history(spark, out_path)
 
 
-# ---- reference SQL (DuckDB, over views named as the input tables) ------------------------
+# ---- the same results stated in SQL (DuckDB, over views named as the input tables) ----
 
 SCAN_EVENTS_SQL = "SELECT random_digit, random_character FROM char_events"
 

@@ -233,7 +233,7 @@ def incremental_spec_examples(spark: SparkSession, specs: DataFrame, out_path: s
             .select(*SPEC_OUTPUT.names))
 
 
-# ---- reference SQL (DuckDB, over views named as the input tables) ------------------------
+# ---- the same results stated in SQL (DuckDB, over views named as the input tables) ----
 
 LATEST_SPECS_SQL = """
 SELECT source_path, spec_id, uploaded_at, doc FROM (

@@ -14,7 +14,7 @@ CHAR_EVENTS = T.StructType([
     T.StructField("inserted_at", T.TimestampType()),
 ])
 
-# The two columns the reference event table declares; targets of append_events.
+# The two-column events table that feeders append to; the target of append_events.
 EVENTS_TABLE = T.StructType([
     T.StructField("random_character", T.StringType()),
     T.StructField("random_digit", T.LongType()),

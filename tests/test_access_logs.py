@@ -71,6 +71,7 @@ def test_line_cases(spark):
 
 
 def test_envelope_cases(spark):
+    # Broken envelopes (truncated JSON, invalid UTF-8 bytes, wrong keys) made up for the test.
     lines = [b"   ", b'{"textPayload": "a"', b"\xff\xfe", b'{"jsonPayload": {}}', b'{"textPayload": null}',
              b'{"textPayload": 5}', b'{"textPayload": "a"} trailing', b'[1]', b'\t{"textPayload":"x","textPayload":"' +
              BASE.replace('"', '\\"').encode() + b'"}\r']

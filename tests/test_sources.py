@@ -9,6 +9,7 @@ from tallyspark.sources import sinks
 from tallyspark.sources.log_files import read_log_folder
 from tallyspark.sources.tables import ACCESS_LOG, EVENTS_TABLE
 
+# An access-log line made up for the test.
 LINE = '10.0.0.1 - - [05/Jan/2024:10:00:00 +0000] "GET /a HTTP/1.1" 200 12 "-" "ua" "-"'
 
 

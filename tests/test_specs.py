@@ -141,6 +141,7 @@ def _docs(spark, docs):
 
 
 def _doc(params, path_params=None, extra=None):
+    """A small OpenAPI document made up for the test."""
     item = {"get": {"parameters": params, "responses": {"200": {"description": "OK"}}}}
     if path_params is not None:
         item["parameters"] = path_params

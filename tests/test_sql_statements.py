@@ -35,7 +35,7 @@ def _multiset(rows):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, scale, query, sql):
+def test_matches_sql_statement(spark, data_dir, scale, query, sql):
     root = f"{data_dir}/{scale}"
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

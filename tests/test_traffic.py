@@ -65,6 +65,7 @@ def test_client_sessions(spark, data_dir, accepted):
 
 
 def test_sessions_across_hour_boundaries(spark):
+    # Clients and times made up for the test.
     t0 = dt.datetime(2026, 3, 2, 9, 50)
     rows = [("a", t0, 1), ("a", t0 + dt.timedelta(minutes=25), 2), ("a", t0 + dt.timedelta(minutes=55), 3),
             ("a", t0 + dt.timedelta(minutes=85, seconds=1), 4), ("b", t0, 5), ("b", t0, 6)]
