@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -178,10 +178,12 @@ def duplicate_specs(spark: SparkSession, root: str) -> DataFrame:
     """Uploads whose documents are the same JSON value (canonical variant text), grouped."""
     docs = _run(spark, root).docs.where(F.col("v").isNotNull())
     keyed = docs.select("spec_id", F.sha2(F.to_json("v"), 256).alias("value_key"))
-    w = Window.partitionBy("value_key")
-    return (keyed.select("spec_id", F.min("spec_id").over(w).alias("first_spec_id"),
-                         F.count(F.lit(1)).over(w).cast("bigint").alias("copies"))
-            .where(F.col("copies") > 1))
+    # Partial aggregation per value (a hot value never lands whole in one task), then the
+    # small per-value result is joined back to the ids.
+    groups = (keyed.groupBy("value_key")
+              .agg(F.min("spec_id").alias("first_spec_id"), F.count(F.lit(1)).cast("bigint").alias("copies"))
+              .where(F.col("copies") > 1))
+    return keyed.join(groups, "value_key").select("spec_id", "first_spec_id", "copies")
 
 
 def latest_specs(spark: SparkSession, root: str) -> DataFrame:
