@@ -300,3 +300,9 @@ SELECT character, current_timestamp, sum_digits,
 FROM per_stamp
 WINDOW w AS (PARTITION BY character ORDER BY current_timestamp)
 """
+
+MINUTE_STAMP_SQL = """
+SELECT DISTINCT inserted_at AS clock_time,
+       date_trunc('minute', inserted_at + INTERVAL 30 SECOND) AS stamp
+FROM char_events
+"""

@@ -15,6 +15,7 @@ CASES = [
     (snapshot_jobs.missed_ticks, snapshot_jobs.MISSED_TICKS_SQL),
     (snapshot_jobs.duplicate_runs, snapshot_jobs.DUPLICATE_RUNS_SQL),
     (snapshot_jobs.snapshot_deltas, snapshot_jobs.SNAPSHOT_DELTAS_SQL),
+    (snapshot_jobs.minute_stamps, snapshot_jobs.MINUTE_STAMP_SQL),
     (log_jobs.scan_log_files, log_jobs.SCAN_LOG_FILES_SQL),
     (log_jobs.drop_blank_lines, log_jobs.DROP_BLANK_LINES_SQL),
     (spec_jobs.latest_specs, spec_jobs.LATEST_SPECS_SQL),
