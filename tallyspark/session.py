@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,9 +47,15 @@ def apply_required_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``)."""
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+
+    Only a session that runs in a single local process may leave it unset; it then gets a
+    temporary folder.
+    """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+        root = tempfile.mkdtemp(prefix="tallyspark-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
