@@ -30,7 +30,8 @@ MARKED = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>", re.DOTALL)
 LEARNED_ROLE = "assistant"
 TURNS_PER_PART = 1024
 PART_CHARS = 4_000_000
-FORMATTED = ("conv_id bigint, part bigint, n_turns bigint, formatted string, "
+# Ids travel as text, as nulls would turn whole batches of numbers into inexact ones.
+FORMATTED = ("conv_id string, part bigint, n_turns bigint, formatted string, "
              "token_ids array<int>, loss_mask array<boolean>, loss_starts array<bigint>, "
              "loss_ends array<bigint>")
 
@@ -117,9 +118,7 @@ def format_conversations(turns: DataFrame, tokenizer_path: str) -> DataFrame:
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         done, key, part, rows, size = [], None, 0, [], 0
         for batch in batches:
-            ids = batch["conv_id"].astype("Int64").astype(object).where(
-                batch["conv_id"].notna(), None)
-            for conv_id, block, role, text in zip(ids, batch["block"], batch["role"],
+            for conv_id, block, role, text in zip(batch["conv_id"], batch["block"], batch["role"],
                                                   batch["text"]):
                 if rows and ((conv_id, block) != key or size > PART_CHARS):
                     done.append(formatted(key[0], part, rows))
@@ -138,19 +137,20 @@ def format_conversations(turns: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
         names = [c.split()[0] for c in FORMATTED.split(", ")]
-        return pd.DataFrame(rows, columns=names).astype({"conv_id": "Int64"})
+        return pd.DataFrame(rows, columns=names)
 
     blank = F.lit("")
     block = F.greatest(F.floor(F.coalesce(F.col("turn"), F.lit(0)) / TURNS_PER_PART), F.lit(0))
-    return (turns.select(F.col("conv_id").cast("long"), block.cast("long").alias("block"), "turn",
+    return (turns.select(F.col("conv_id").cast("string"), block.cast("long").alias("block"), "turn",
                          F.coalesce("role", blank).alias("role"),
                          F.coalesce("text", blank).alias("text"))
             .repartition("conv_id", "block")
             .sortWithinPartitions("conv_id", "block", "turn", "role", "text")
-            .mapInPandas(each, FORMATTED))
+            .mapInPandas(each, FORMATTED)
+            .withColumn("conv_id", F.col("conv_id").cast("long")))
 
 
-DIGESTS = ("conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, "
+DIGESTS = ("conv_id string, n_turns bigint, turns_sha256 string, loss_chars bigint, "
            "loss_sha256 string, formatted_chars bigint")
 
 
@@ -163,9 +163,7 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         key, state, done = None, None, []
         for batch in batches:
-            ids = batch["conv_id"].astype("Int64").astype(object).where(
-                batch["conv_id"].notna(), None)
-            for conv_id, text, starts, ends in zip(ids, batch["formatted"], batch["loss_starts"],
+            for conv_id, text, starts, ends in zip(batch["conv_id"], batch["formatted"], batch["loss_starts"],
                                                    batch["loss_ends"]):
                 if state is None or conv_id != key:
                     if state:
@@ -190,8 +188,9 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
 
     def frame(rows: list[tuple]) -> pd.DataFrame:
         names = [c.split()[0] for c in DIGESTS.split(", ")]
-        return pd.DataFrame(rows, columns=names).astype({"conv_id": "Int64"})
+        return pd.DataFrame(rows, columns=names)
 
-    return (formatted.select("conv_id", "part", "formatted", "loss_starts", "loss_ends")
+    return (formatted.select(F.col("conv_id").cast("string"), "part", "formatted", "loss_starts", "loss_ends")
             .repartition("conv_id").sortWithinPartitions("conv_id", "part")
-            .mapInPandas(each, DIGESTS))
+            .mapInPandas(each, DIGESTS)
+            .withColumn("conv_id", F.col("conv_id").cast("long")))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyspark.session import scratch_path
 
@@ -36,6 +39,30 @@ def bounded_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
+def add_from_text(docs: DataFrame, keep: list[Column], added: str,
+                  start: Callable[[], Callable[[list[str]], list[tuple]]]) -> DataFrame:
+    """The columns ``keep`` of ``docs`` as they are, and columns worked out from ``text``.
+
+    In each task ``start`` returns a function that takes a batch of whole texts, nulls as empty
+    ones, and gives a row of the columns ``added`` (``name type, ...``) for each.
+    """
+    bounded_batches(docs.sparkSession)
+    rows = docs.select(*keep, F.coalesce("text", F.lit("")))
+    new = T.StructType.fromDDL(added)
+    schema = T.StructType(rows.schema.fields[:-1] + new.fields)
+    arrow = to_arrow_schema(schema)
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = start()
+        for batch in batches:
+            found = work(batch.column(batch.num_columns - 1).to_pylist())
+            columns = list(zip(*found)) or [()] * len(new)
+            arrays = [pa.array(c, f.type) for c, f in zip(columns, list(arrow)[-len(new):])]
+            yield pa.RecordBatch.from_arrays(batch.columns[:-1] + arrays, names=arrow.names)
+
+    return rows.mapInArrow(each, schema)
+
+
 def hash_share(*cols: Column) -> Column:
     """A number in [0, 1) fixed by the given columns, for repeatable random choices."""
     return F.pmod(F.xxhash64(*cols), F.lit(1 << 40)) / F.lit(float(1 << 40))

@@ -11,6 +11,7 @@ length: a score of 1 means that the passage holds every word pair of the item.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections.abc import Iterator
@@ -31,7 +32,8 @@ INDEX_CHARS = 20_000_000
 EPSILON = 1e-9
 #: ASCII punctuation counts as white space, so quoting or reformatting does not hide a leak.
 PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
-SCHEMA = ("doc_id bigint, item_id bigint, score double, question_overlap double, "
+# Ids travel as text, as nulls would turn whole batches of numbers into inexact ones.
+SCHEMA = ("doc_id string, item_id string, score double, question_overlap double, "
           "answer_overlap double, first_word bigint")
 
 
@@ -191,21 +193,19 @@ class ItemIndex:
 
 def item_blocks(items: DataFrame) -> Iterator[ItemIndex]:
     """Indexes over blocks of items; together they cover all items, with shared statistics."""
-    texts = items.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
+    texts = items.where("text is not null").select(F.col("item_id").cast("string"),
+                                                   "text").distinct()
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for item_id, text, key in zip(batch["item_id"].astype("Int64"), batch["text"],
-                                          batch["key"]):
+            for text, key in zip(batch["text"], batch["key"]):
                 question, answer = question_and_answer(text)
                 found = sorted(word_pairs(question + answer))
-                frame = pd.DataFrame({"key": key, "a": [a for a, _ in found],
-                                      "b": [b for _, b in found]})
-                frame.insert(0, "item_id", pd.Series([item_id] * len(found), dtype="Int64"))
-                yield frame
+                yield pd.DataFrame({"key": key, "a": [a for a, _ in found],
+                                    "b": [b for _, b in found]})
 
     keyed = texts.withColumn("key", F.xxhash64("item_id", "text"))
-    rows = saved(keyed.mapInPandas(pairs, "item_id bigint, key bigint, a binary, b binary"),
+    rows = saved(keyed.mapInPandas(pairs, "key bigint, a binary, b binary"),
                  "item-pairs")
     total = rows.agg(F.countDistinct("key").alias("n"), F.count("*").alias("pairs")).first()
     if not total["n"]:
@@ -241,23 +241,19 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
     """
     spark = docs.sparkSession
     bounded_batches(spark)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where("text is not null")
-    result = spark.createDataFrame([], SCHEMA)
-    for index in item_blocks(items):
-        found = texts.mapInPandas(searcher(spark.sparkContext.broadcast(index), min_score,
-                                           min_overlap), SCHEMA)
-        result = found if not result.columns or result.isLocal() else result.unionByName(found)
-    return result
+    texts = docs.select(F.col("doc_id").cast("string"), "text").where("text is not null")
+    found = [texts.mapInPandas(searcher(spark.sparkContext.broadcast(index), min_score,
+                                        min_overlap), SCHEMA) for index in item_blocks(items)]
+    result = functools.reduce(DataFrame.unionByName, found, spark.createDataFrame([], SCHEMA))
+    return result.withColumns({c: F.col(c).cast("long") for c in ("doc_id", "item_id")})
 
 
 def searcher(sent, min_score: float, min_overlap: float):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(doc_id, *leak) for doc_id, text in zip(batch["doc_id"].astype("Int64"),
-                                                            batch["text"])
+            rows = [(doc_id, *leak) for doc_id, text in zip(batch["doc_id"], batch["text"])
                     for leak in sent.value.leaks(text, min_score, min_overlap)]
-            frame = pd.DataFrame(rows, columns=[c.split()[0] for c in SCHEMA.split(", ")])
-            yield frame.astype({"doc_id": "Int64", "item_id": "Int64"})
+            yield pd.DataFrame(rows, columns=[c.split()[0] for c in SCHEMA.split(", ")])
     return search
 
 

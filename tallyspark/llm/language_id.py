@@ -22,8 +22,8 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import (WordTable, bounded_batches, hash_share, sums_by_text,
-                                   text_groups)
+from tallyspark.llm.common import (WordTable, add_from_text, bounded_batches, hash_share,
+                                   sums_by_text, text_groups)
 
 WORD = re.compile(r"[^\W\d_]+")
 START = "▁"
@@ -165,6 +165,7 @@ def train(docs: DataFrame, vocabulary_path: str,
     About ``per_language`` documents of each language are used, chosen by a hash of text and
     id. Their word counts come to the driver, which fits the model.
     """
+    bounded_batches(docs.sparkSession)
     known = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)
@@ -204,37 +205,32 @@ def identify(docs: DataFrame, model: LanguageModel, *keep: str) -> DataFrame:
     ``score`` is the language's share against all others and the background, from 0 to 1. Text
     that is null or has no letter, or any text when nothing was learned, is ``und`` with score
     0. Equal scores go to the language first in code point order. Only ``text`` is looked at,
-    and all of it.
+    and all of it. Input columns called ``lang_pred`` or ``score`` are replaced.
     """
-    spark = docs.sparkSession
-    bounded_batches(spark)
-    sent = spark.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start():
         learned = sent.value
         table = WordTable(learned.word_scores)
-        for batch in batches:
+
+        def label(texts: list[str]) -> list[tuple]:
             found = []
-            for texts in text_groups(batch["_text"]):
-                words = [letter_words(text) for text in texts]
+            for group in text_groups(texts):
+                words = [letter_words(text) for text in group]
                 counts = [len(w) for w in words]
                 sums = sums_by_text(table.rows([w for ws in words for w in ws]), counts)
                 odds = np.exp(sums - sums.max(axis=1, keepdims=True))
                 odds /= odds.sum(axis=1, keepdims=True)
                 for n, row, share in zip(counts, sums, odds):
-                    if n and learned.languages:
-                        best = int(row[:-1].argmax())
-                        found.append((learned.languages[best], float(share[best])))
-                    else:
-                        found.append((UNDETERMINED, 0.0))
-            batch[["lang_pred", "score"]] = pd.DataFrame(found, index=batch.index,
-                                                         columns=["lang_pred", "score"])
-            yield batch.drop(columns="_text")
-
-    kept = docs.select(*keep, F.coalesce("text", F.lit("")).alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema
-                       if f.name != "_text")
-    return kept.mapInPandas(label, f"{schema}, lang_pred string, score double")
+                    best = int(row[:-1].argmax()) if n and learned.languages else None
+                    found.append((UNDETERMINED, 0.0) if best is None else
+                                 (learned.languages[best], float(share[best])))
+            return found
+
+        return label
+
+    kept = [F.col(f"`{c}`") for c in keep if c.lower() not in ("lang_pred", "score")]
+    return add_from_text(docs, kept, "lang_pred string, score double", start)
 
 
 def fold(doc_id: Column, folds: int) -> Column:

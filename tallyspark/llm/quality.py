@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import bounded_batches, hash_share
+from tallyspark.llm.common import add_from_text, bounded_batches, hash_share
 
 BUCKETS = 1 << 14
 TRUSTED_SAMPLE = 20_000
@@ -25,9 +25,8 @@ MIN_WORDS = 50
 REMEMBERED = 300_000
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\r\v\f"
-SCHEMA = ("doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, "
-          "n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, score double, "
-          "kept boolean")
+MEASURES = ("n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
+            "n_repeat_words bigint, base_failed boolean, score double, kept boolean")
 
 
 class WordHashes(dict):
@@ -83,6 +82,7 @@ def ngram_counts(docs: DataFrame, labels: DataFrame, sample: int = TRUSTED_SAMPL
     About ``sample`` trusted documents are used at most, chosen by a hash of their id. All
     documents count for the raw corpus.
     """
+    bounded_batches(docs.sparkSession)
     good = labels.where("quality = 1 and doc_id is not null").select(
         F.col("doc_id").cast("long")).distinct()
     share = sample / max(good.count(), 1)
@@ -129,27 +129,23 @@ def score_quality(docs: DataFrame, labels: DataFrame, min_ratio: float = MIN_RAT
     documents every ratio is level, so the score decides nothing. Repeated rows are scored
     alike.
     """
-    spark = docs.sparkSession
-    bounded_batches(spark)
     counts = ngram_counts(docs, labels)
     if not counts[1].any():
         counts[1] = counts[0]
-    sent = spark.sparkContext.broadcast(log_ratios(counts))
+    sent = docs.sparkSession.sparkContext.broadcast(log_ratios(counts))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start():
         hashes, ratios = WordHashes(), sent.value
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                words = split_words(text)
-                found = measures(text, words)
-                n, repeats = found[0], found[4]
-                failed = n < MIN_WORDS or 100 * repeats > 50 * n
-                grams = hashed_ngrams(np.fromiter(map(hashes.__getitem__, words), np.uint64, n))
-                ratio = float(ratios[grams.astype(np.int64)].mean()) if n else 0.0
-                rows.append((doc_id, *found, failed, ratio, not failed and ratio >= min_ratio))
-            frame = pd.DataFrame(rows, columns=[c.split()[0] for c in SCHEMA.split(", ")])
-            yield frame.astype({"doc_id": "Int64"})
-
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
-                       ).mapInPandas(score, SCHEMA)
+
+        def score(text: str) -> tuple:
+            words = split_words(text)
+            found = measures(text, words)
+            n, repeats = found[0], found[4]
+            failed = n < MIN_WORDS or 100 * repeats > 50 * n
+            grams = hashed_ngrams(np.fromiter(map(hashes.__getitem__, words), np.uint64, n))
+            ratio = float(ratios[grams.astype(np.int64)].mean()) if n else 0.0
+            return *found, failed, ratio, not failed and ratio >= min_ratio
+
+        return lambda texts: list(map(score, texts))
+
+    return add_from_text(docs, [F.col("doc_id").cast("long")], MEASURES, start)

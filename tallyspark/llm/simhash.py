@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import bounded_batches, saved
+from tallyspark.llm.common import add_from_text, saved
 from tallyspark.llm.components import connected_components
 
 SEED = 42
@@ -28,9 +28,9 @@ HALF = 32
 HASHES_AT_ONCE = 65_536
 
 
-def fingerprint(text: str | None, words: int) -> int:
+def fingerprint(text: str, words: int) -> int:
     """The SimHash of a text as a signed 64-bit number; zero for a text without words."""
-    tokens = (text or "").encode("utf-8", "surrogatepass").lower().split()
+    tokens = text.encode("utf-8", "surrogatepass").lower().split()
     if not tokens:
         return 0
     joined, size = b" ".join(tokens), min(words, len(tokens))
@@ -50,15 +50,8 @@ def fingerprint(text: str | None, words: int) -> int:
 
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
     """``doc_id`` and the ``fingerprint`` (bigint) of each whole text."""
-    bounded_batches(docs.sparkSession)
-
-    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
-                                "fingerprint": [fingerprint(t, words) for t in batch["text"]]})
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        each, "doc_id bigint, fingerprint bigint")
+    return add_from_text(docs, [F.col("doc_id").cast("long")], "fingerprint bigint",
+                         lambda: lambda texts: [(fingerprint(t, words),) for t in texts])
 
 
 def ball(half: Column, radius: int) -> Column:

@@ -10,15 +10,14 @@ from __future__ import annotations
 
 import functools
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyspark.llm.common import bounded_batches
+from tallyspark.llm.common import add_from_text
 
 # The published split pattern of this byte-level BPE family.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
@@ -30,7 +29,6 @@ UNSETTLED = regex.compile(
     r"[^\x00-ͷЀ-ԯḀ-ỿ -⁤←-⏳"
     r"ぁ-ゖァ-ヺ一-龥가-힣]")
 REMEMBERED = 500_000
-SCHEMA = "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean"
 
 
 def default_tokenizer_path(folder: str | None = None) -> str:
@@ -97,19 +95,13 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
     counts as empty: no bytes and no tokens. Repeated rows are counted again, and other
     columns are ignored. The driver reads the tokenizer file and sends its text to the tasks.
     """
-    bounded_batches(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start():
         tokens = counter(sent.value)
-        for batch in batches:
-            n = pd.Series(tokens.count(batch["text"]), index=batch.index, dtype="int64")
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
-                                "n_bytes": batch["n_bytes"], "n_tokens": n,
-                                "over_limit": n > limit})
-
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long"), text.alias("text"),
-                       F.octet_length(text).cast("long").alias("n_bytes")
-                       ).mapInPandas(count, SCHEMA)
+        return lambda texts: [(n, n > limit) for n in tokens.count(texts)]
+
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return add_from_text(docs, [F.col("doc_id").cast("long"), size.alias("n_bytes")],
+                         "n_tokens bigint, over_limit boolean", start)

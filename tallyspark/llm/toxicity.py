@@ -25,8 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.llm.common import (WordTable, bounded_batches, hash_share, saved, sums_by_text,
-                                   text_groups)
+from tallyspark.llm.common import (WordTable, add_from_text, bounded_batches, hash_share, saved,
+                                   sums_by_text, text_groups)
 
 # A word with the marks that join its letters when someone spaces or dots them out.
 WORD = re.compile(r"\w+(?:[^\w\s]+\w+)*")
@@ -199,6 +199,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
     word counts come to the driver, which fits the model. Without documents of both labels
     every text scores 0.5.
     """
+    bounded_batches(docs.sparkSession)
     marked = labels.where("toxic in (0, 1) and doc_id is not null").select(
         F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropDuplicates(["doc_id"])
     sizes = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
@@ -249,20 +250,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel,
     as empty; an empty text has no toxic word and gets the score of harmless text. Repeated rows
     are scored alike.
     """
-    spark = docs.sparkSession
-    bounded_batches(spark)
-    sent = spark.sparkContext.broadcast(model)
+    sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start():
         learned = sent.value
         table = WordTable(learned.word_hits)
-        for batch in batches:
-            scores = [learned.scores(*document_hits(learned, table, texts))
-                      for texts in text_groups(batch["text"])]
-            frame = pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
-                                  "score": np.concatenate(scores) if scores else []})
-            frame["predicted"] = (frame["score"] >= threshold).astype("int32")
-            yield frame
-
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")
-                       ).mapInPandas(score, "doc_id bigint, score double, predicted int")
+
+        def score(texts: list[str]) -> list[tuple]:
+            scores = [learned.scores(*document_hits(learned, table, group))
+                      for group in text_groups(texts)]
+            return [(s, int(s >= threshold)) for group in scores for s in group.tolist()]
+
+        return score
+
+    return add_from_text(docs, [F.col("doc_id").cast("long")], "score double, predicted int", start)
