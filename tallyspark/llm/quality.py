@@ -20,7 +20,7 @@ from tallyspark.llm.common import add_from_text, bounded_batches, hash_share
 
 BUCKETS = 1 << 14
 TRUSTED_SAMPLE = 20_000
-MIN_RATIO = -0.5
+MIN_RATIO = -0.1
 MIN_WORDS = 50
 REMEMBERED = 300_000
 SYMBOLS = "#*$%&|<>"
