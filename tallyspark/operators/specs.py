@@ -26,7 +26,6 @@ from tallyspark.session import checkpoint_root
 
 ERROR_ORDER = ("invalid_json", "no_paths", "bad_path_item", "unknown_type", "bad_bounds")
 STRUCTURAL_ERRORS = ("invalid_json", "no_paths", "bad_path_item")
-MAX_DEPTH = 512
 SEED = 0
 
 
@@ -109,7 +108,7 @@ def _keep(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def walk(roots: DataFrame, max_depth: int = MAX_DEPTH) -> list[DataFrame]:
+def walk(roots: DataFrame) -> list[DataFrame]:
     """Visited schema nodes, one frame per depth, starting from ``roots``
     ``(spec_id, pointer, node)``. Each level reads the previous one once."""
     checkpoint_root(roots.sparkSession)
@@ -125,8 +124,6 @@ def walk(roots: DataFrame, max_depth: int = MAX_DEPTH) -> list[DataFrame]:
         nxt = _classify(_children(level)).withColumn("depth", F.lit(depth)).checkpoint(eager=False)
         if nxt.isEmpty():
             return levels
-        if depth > max_depth:
-            raise ValueError(f"schemas nest deeper than {max_depth} levels")
         levels.append(nxt)
         level = nxt
 

@@ -16,7 +16,8 @@ SESSION_GAP_SECONDS = 30 * 60
 
 
 def status_class(col: str = "status") -> F.Column:
-    return F.floor(F.col(col) / 100).cast("bigint")
+    # Integer arithmetic, as a double cannot hold every large status.
+    return F.expr(f"({col} - pmod({col}, 100)) div 100")
 
 
 def hourly_traffic(rows: DataFrame) -> DataFrame:
@@ -34,14 +35,14 @@ def hourly_traffic(rows: DataFrame) -> DataFrame:
 
 def method_bytes_snapshot(rows: DataFrame) -> DataFrame:
     """The snapshot pattern on access logs: bytes per upper-cased method, table-wide row
-    count and largest response on every row (window over the per-method partials only)."""
+    count and largest response on every row (from the per-method partials, as one-value
+    subqueries, since clients can send any number of distinct methods)."""
     groups = (rows.groupBy(upper_character("http_method").alias("method"))
               .agg(F.sum("body_bytes_sent").alias("bytes"), F.count(F.lit(1)).alias("n"),
                    F.max("body_bytes_sent").alias("m")))
-    everything = Window.partitionBy()
     return groups.select("method", F.col("bytes").cast("bigint"),
-                         F.sum("n").over(everything).cast("bigint").alias("requests_all"),
-                         F.max("m").over(everything).alias("max_bytes"))
+                         groups.agg(F.sum("n").cast("bigint")).scalar().alias("requests_all"),
+                         groups.agg(F.max("m")).scalar().alias("max_bytes"))
 
 
 def _ranked(counts: DataFrame, key: str, k: int, extra: list[str]) -> DataFrame:

@@ -114,9 +114,10 @@ def incremental_ingest(spark: SparkSession, objects: DataFrame, lines: DataFrame
                        since: dt.datetime | None = None) -> DataFrame:
     """Ingest only stdout/ objects created after the recorded point (or ``since``).
 
-    The run's output goes to partition ``ingest_batch=<new point>`` by dynamic overwrite, and
-    the new point is recorded afterwards; a run that dies in between is retried into the
-    same partition, so no line is ever appended twice. Returns the rows this run appended.
+    The run's output goes to partition ``ingest_batch=<point the run started from>`` by dynamic
+    overwrite, and the new point is recorded afterwards. A run that dies in between is retried
+    from the same point into the same partition, whatever has arrived since, so no line is ever
+    appended twice. Returns the rows this run appended.
     """
     apply_required_conf(spark)
     checkpoint_root(spark)
@@ -128,7 +129,7 @@ def incremental_ingest(spark: SparkSession, objects: DataFrame, lines: DataFrame
     new_point = selected.agg(F.max("created_at")).first()[0]
     if new_point is None:
         return spark.createDataFrame([], ACCESS_LOG)
-    batch = new_point.strftime("%Y%m%dT%H%M%S%f")
+    batch = point.strftime("%Y%m%dT%H%M%S%f") if point else "start"
     todo = A.select_lines(lines).join(selected.select("object_name"), "object_name", "left_semi")
     ingest_lines(spark, todo, table_path, rejects_path, partition=(BATCH_COLUMN, batch))
     sinks.ensure_table(spark, progress_path, PROGRESS)
@@ -156,8 +157,8 @@ def merge_access_logs(spark: SparkSession, target_path: str, rows: DataFrame,
 
     The target is partitioned by a hash bucket of object_name. Only buckets the new rows
     touch are rewritten: their existing rows minus the incoming keys, plus the incoming rows,
-    written by one dynamic partition overwrite (atomic at job commit). Nothing is deleted and
-    merging the same rows again changes nothing.
+    written by one dynamic partition overwrite. A stop while that job commits can lose buckets,
+    so repeat the merge from the source lines then; merging the same rows again changes nothing.
     """
     apply_required_conf(spark)
     checkpoint_root(spark)

@@ -1,10 +1,8 @@
 """Job A: cumulative character snapshots and the history table they are appended to.
 
-The history table is stored as Parquet partitioned by ``run_date`` (the stamp's UTC day).
-Appends add files to their day's partition. Re-running one tick rewrites only that day:
-its rows at other stamps plus the fresh snapshot, checkpointed and then written by one
-dynamic partition overwrite, so the replacement is atomic at job commit, leaves every other
-day untouched and is idempotent. Readers see the five declared columns.
+A new history table is plain Parquet with the five declared columns. A table that already
+exists keeps its own layout, plain or partitioned by ``run_date`` (the stamp's UTC day), so its
+rows always stay visible beside the new ones.
 """
 
 from __future__ import annotations
@@ -13,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tallyspark.functions.snapshot import as_of_literal, minute_stamp, upper_character
 from tallyspark.operators import snapshots as S
@@ -23,8 +20,6 @@ from tallyspark.sources.tables import (ACCESS_LOG, EVENTS_TABLE, SNAPSHOT_HISTOR
                                        char_events, snapshot_history)
 
 RUN_PARTITION = "run_date"
-STORED_HISTORY = T.StructType(list(SNAPSHOT_HISTORY.fields)
-                              + [T.StructField(RUN_PARTITION, T.StringType())])
 TICK_SECONDS = 300
 
 
@@ -34,7 +29,7 @@ def with_run_partition(snapshot: DataFrame) -> DataFrame:
 
 def ensure_history(spark: SparkSession, path: str) -> bool:
     """Create the empty five-column history table at ``path`` unless it exists."""
-    return sinks.ensure_table(spark, path, STORED_HISTORY, partition_by=[RUN_PARTITION])
+    return sinks.ensure_table(spark, path, SNAPSHOT_HISTORY)
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
@@ -43,33 +38,60 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
 
 def load_history(spark: SparkSession, rows: DataFrame, path: str) -> None:
     """Write existing history rows (any column order) into a history table at ``path``."""
-    ensure_history(spark, path)
     append_snapshot(spark, path, rows)
 
 
+def history_partitions(spark: SparkSession, path: str) -> list[str]:
+    """The column that an existing history table is partitioned by, if it is."""
+    return [RUN_PARTITION] if RUN_PARTITION in spark.read.parquet(path).columns else []
+
+
 def append_snapshot(spark: SparkSession, history_path: str, snapshot: DataFrame) -> None:
     """Append snapshot rows to the history, matching columns by name."""
     ensure_history(spark, history_path)
     sinks.append_by_name(with_run_partition(snapshot), history_path, SNAPSHOT_HISTORY,
-                         partition_by=[RUN_PARTITION])
+                         partition_by=history_partitions(spark, history_path))
 
 
-def upsert_snapshot_tick(spark: SparkSession, history_path: str, snapshot: DataFrame) -> None:
-    """Replace the rows of the snapshot's stamp in the history by ``snapshot``, atomically.
+def upsert_snapshot_tick(spark: SparkSession, history_path: str, snapshot: DataFrame,
+                         stamp: dt.datetime | None = None) -> None:
+    """Replace the rows of one stamp in the history by ``snapshot``.
 
-    ``snapshot`` holds one stamp. Only that stamp's day partition is read and rewritten.
+    The stamp is read from ``snapshot``, or given as ``stamp``, so that an empty snapshot can
+    remove the stamp's rows. A stamp that the history lacks is simply appended in one commit.
+    Otherwise a partitioned table has that day rewritten, and a plain one is rewritten as a
+    whole. Spark deletes the replaced files before the new ones appear, so a stop in between
+    can lose them from the table; the complete replacement then lies in the shared scratch
+    folder, as ``history-upsert-*``.
     """
     ensure_history(spark, history_path)
     checkpoint_root(spark)
-    fresh = sinks.conform(with_run_partition(snapshot), STORED_HISTORY).checkpoint()
-    stamps = fresh.select("current_timestamp", RUN_PARTITION).distinct().collect()
+    fresh = sinks.conform(snapshot, SNAPSHOT_HISTORY).checkpoint()
+    stamps = {r[0] for r in fresh.select("current_timestamp").distinct().collect()}
+    stamps |= {stamp} if stamp is not None and not stamps else set()
     if len(stamps) != 1:
         raise ValueError(f"a tick upsert takes exactly one stamp, got {len(stamps)}")
-    stamp, day = stamps[0]
-    kept = (spark.read.schema(STORED_HISTORY).parquet(history_path)
-            .where((F.col(RUN_PARTITION) == day) & ~(F.col("current_timestamp") == F.lit(stamp))))
-    merged = sinks.conform(kept, STORED_HISTORY).unionByName(fresh).checkpoint()
-    sinks.replace_partitions(merged, history_path, [RUN_PARTITION])
+    same = F.col("current_timestamp") == F.lit(stamps.pop()).cast("timestamp")
+    history = read_history(spark, history_path)
+    if history.where(same).isEmpty():
+        if not fresh.isEmpty():
+            append_snapshot(spark, history_path, fresh)
+        return
+    parts = history_partitions(spark, history_path)
+    if parts and not fresh.isEmpty():
+        day = F.date_format("current_timestamp", "yyyy-MM-dd")
+        days = [r[0] for r in fresh.select(day).distinct().collect()]
+        history = history.where(day.isin(days))
+    copy = scratch_path(spark, "history-upsert")
+    history.where(~F.coalesce(same, F.lit(False))).unionByName(fresh).write.parquet(copy)
+    merged = spark.read.schema(SNAPSHOT_HISTORY).parquet(copy)
+    if parts and not fresh.isEmpty():
+        sinks.replace_partitions(with_run_partition(merged), history_path, parts)
+    elif parts:
+        with_run_partition(merged).write.mode("overwrite").option(
+            "partitionOverwriteMode", "static").partitionBy(*parts).parquet(history_path)
+    else:
+        merged.write.mode("overwrite").parquet(history_path)
 
 
 def run_character_snapshot(spark: SparkSession, events: DataFrame, history_path: str,

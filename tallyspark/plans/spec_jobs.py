@@ -208,8 +208,9 @@ def incremental_spec_examples(spark: SparkSession, specs: DataFrame, out_path: s
                               progress_path: str, since: dt.datetime | None = None) -> DataFrame:
     """Annotate only documents uploaded after the recorded point (or ``since``).
 
-    Output goes to partition ``upload_batch=<new point>`` by dynamic overwrite before the new
-    point is recorded, so a retried run replaces its own output. Returns this run's rows.
+    Output goes to partition ``upload_batch=<point the run started from>`` by dynamic overwrite
+    before the new point is recorded, so a retried run replaces its own output, whatever has
+    arrived since. Returns this run's rows.
     """
     apply_required_conf(spark)
     checkpoint_root(spark)
@@ -224,7 +225,7 @@ def incremental_spec_examples(spark: SparkSession, specs: DataFrame, out_path: s
     new_point = todo.agg(F.max("uploaded_at")).first()[0]
     if new_point is None:
         return spark.createDataFrame([], SPEC_OUTPUT)
-    batch = new_point.strftime("%Y%m%dT%H%M%S%f")
+    batch = point.strftime("%Y%m%dT%H%M%S%f") if point else "start"
     out = SpecRun(todo).annotated().withColumn(BATCH_COLUMN, F.lit(batch))
     sinks.replace_partitions(out, out_path, [BATCH_COLUMN])
     sinks.ensure_table(spark, progress_path, PROGRESS)

@@ -1,8 +1,9 @@
 """Path-based Parquet tables: create when absent, append by column name, replace partitions.
 
 A table is a folder of Parquet files. Writes go through Spark's file commit protocol, so a
-failed job leaves the table as it was; partition replacement uses dynamic partition
-overwrite, which swaps only the partitions present in the written frame at job commit.
+failed append leaves the table as it was. Partition replacement uses dynamic partition
+overwrite: when the job commits, each partition present in the written frame is deleted and its
+replacement is moved into place.
 """
 
 from __future__ import annotations
@@ -77,10 +78,5 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
 
     The frame must not read the partitions it replaces (checkpoint it first if it does).
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))

@@ -5,6 +5,7 @@ import datetime as dt
 import json
 import random
 import re
+from http import HTTPMethod
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,18 +91,18 @@ def test_blank_lines_dropped_but_whitespace_kept(spark):
 
 def test_round_trip_ten_thousand_lines(spark):
     rnd = random.Random(7)
-    methods = ["GET", "POST", "PATCH", "DELETE", "OPTIONS", "PUT", "HEAD"]
-    t = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    methods = [str(m) for m in HTTPMethod]
+    start = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
     expected, rows = {}, []
     for i in range(10_000):
-        t += dt.timedelta(seconds=rnd.randint(1, 1000))
+        t = start + dt.timedelta(seconds=97 * i)
         offset = rnd.choice([0, 330, -420, 60])
         local = t + dt.timedelta(minutes=offset)
         sign = "+" if offset >= 0 else "-"
         off = f"{sign}{abs(offset) // 60:02d}{abs(offset) % 60:02d}"
         addr = ".".join(str(rnd.randint(0, 255)) for _ in range(4))
         user = rnd.choice(["", "ann"])
-        fields = (addr, user, local.strftime("%d/%b/%Y:%H:%M:%S") + " " + off, rnd.choice(methods),
+        fields = (addr, user, local.strftime("%d/%b/%Y:%H:%M:%S") + " " + off, methods[i % len(methods)],
                   f"/p/{i}?q={rnd.randint(0, 99)}", "HTTP/1.1", str(rnd.choice([200, 404, 500])),
                   str(rnd.randint(1, 10_000)), "-", "Mozilla/5.0 (x; y) 'z'", rnd.choice(["-", "1.5"]))
         user_part = " - - [" if user == "" else f" - {user} - ["

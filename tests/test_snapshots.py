@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.snapshot import minute_stamp
 from tallyspark.operators import snapshots as S
 from tallyspark.plans import snapshot_jobs as SJ
-from tallyspark.sources.tables import EVENTS_TABLE
+from tallyspark.sources.tables import EVENTS_TABLE, SNAPSHOT_HISTORY
 
 UTC = dt.timezone.utc
 
@@ -24,11 +24,16 @@ def test_small_case(spark):
     assert got == [("A", 3, 4, 9), ("B", 9, 4, 9), ("C", None, 4, 9), (None, 4, 4, 9)]
 
 
-def test_matches_literal_window_sql(spark):
-    ev = spark.createDataFrame(SMALL + [("ß", 3), ("ﬁ", 1), (" a", 2), ("", None)], EVENTS_TABLE)
-    ev.createOrReplaceTempView("char_events_small")
-    oracle = spark.sql(S.CHARACTER_TOTALS_SQL.format(table="char_events_small"))
-    assert rows_of(S.totals_by_character(ev)) == rows_of(oracle)
+def test_matches_plain_sums(spark):
+    events = SMALL + [("ß", 3), ("ﬁ", 1), (" a", 2), ("", None)]
+    digits = [d for _, d in events if d is not None]
+    sums = {}
+    for character, digit in events:
+        key = character.upper() if character is not None else None
+        sums.setdefault(key, []).extend([digit] if digit is not None else [])
+    expected = {(k, sum(v) if v else None, len(digits), max(digits)) for k, v in sums.items()}
+    got = S.totals_by_character(spark.createDataFrame(events, EVENTS_TABLE)).collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
 def test_empty_input_gives_no_rows(spark, scratch):
@@ -95,6 +100,39 @@ def test_tick_upsert_is_idempotent(spark, scratch):
     assert (dt.datetime(2026, 1, 1, 0, 10), "Z", 2, 2, 2) not in once
 
 
+def test_plain_history_keeps_its_rows(spark, scratch):
+    history = f"{scratch}/plain"
+    at = [dt.datetime(2026, 1, 1, 0, 5 * i) for i in range(4)]
+    columns = ("current_timestamp timestamp, character string, sum_digits bigint, "
+               "count_all bigint, max_digit bigint")
+    spark.createDataFrame([(at[0], "A", 1, 1, 1), (at[1], "B", 2, 1, 2)], columns).write.parquet(history)
+    SJ.append_snapshot(spark, history, spark.createDataFrame([(at[2], "C", 3, 1, 3)], columns))
+    SJ.upsert_snapshot_tick(spark, history, spark.createDataFrame([(at[1], "D", 4, 1, 4)], columns))
+    assert rows_of(spark.read.parquet(history)) == [
+        (at[0], "A", 1, 1, 1), (at[1], "D", 4, 1, 4), (at[2], "C", 3, 1, 3)]
+    SJ.upsert_snapshot_tick(spark, history, spark.createDataFrame([], columns), stamp=at[1])
+    assert rows_of(spark.read.parquet(history)) == [(at[0], "A", 1, 1, 1), (at[2], "C", 3, 1, 3)]
+
+
+def test_partitioned_history_keeps_its_layout(spark, scratch):
+    history = f"{scratch}/by_day"
+    day = dt.datetime(2026, 1, 1, 0, 5)
+    columns = ("current_timestamp timestamp, character string, sum_digits bigint, "
+               "count_all bigint, max_digit bigint")
+    old = spark.createDataFrame([(day, "A", 1, 1, 1)], columns)
+    SJ.with_run_partition(old).write.partitionBy("run_date").parquet(history)
+    new = spark.createDataFrame([(day + dt.timedelta(days=1), "B", 2, 1, 2)], columns)
+    SJ.append_snapshot(spark, history, new)
+    SJ.upsert_snapshot_tick(spark, history, new)
+    assert SJ.read_history(spark, history).count() == 2
+    assert spark.read.parquet(history).where("run_date is null").isEmpty()
+
+
+def test_new_history_has_the_declared_columns(spark, scratch):
+    SJ.ensure_history(spark, f"{scratch}/new")
+    assert spark.read.parquet(f"{scratch}/new").columns == SNAPSHOT_HISTORY.names
+
+
 def test_backfill_matches_snapshots_at_each_tick(spark):
     t0 = dt.datetime(2026, 3, 2, 0, 0, 10)
     rows = [("a", 1, 1, t0), ("b", 2, 1, t0), ("a", 5, 2, t0 + dt.timedelta(minutes=12)),

@@ -93,3 +93,16 @@ def test_quantiles_and_distinct_within_tolerance(spark, data_dir, accepted):
     for r in report_jobs.approx_distinct_clients(spark, f"{data_dir}/sf0.01").collect():
         exact = len(per_day[r.day])
         assert abs(r.clients_est - exact) <= 0.05 * exact
+
+
+def test_status_class_of_large_and_negative_statuses(spark):
+    rows = spark.createDataFrame([(9007199254740999,), (404,), (-1,), (None,)], "status bigint")
+    got = [r[0] for r in rows.select(TR.status_class()).collect()]
+    assert got == [90071992547409, 4, -1, None]
+
+
+def test_method_bytes(spark):
+    rows = spark.createDataFrame([("get", 5), ("GET", 7), ("PUT", None), (None, 1)],
+                                 "http_method string, body_bytes_sent bigint")
+    got = {tuple(r) for r in TR.method_bytes_snapshot(rows).collect()}
+    assert got == {("GET", 12, 4, 7), ("PUT", None, 4, 7), (None, 1, 4, 7)}
