@@ -13,7 +13,8 @@ from tallyspark.llm import decontamination, language_id, line_dedup, mixing, sim
 from tallyspark.llm.common import read_table, saved
 from tallyspark.llm.queries import language_vocabulary
 
-MIN_LANGUAGE_SCORE = 0.5
+# Short texts full of names and codes still score above this; text in an unknown language does not.
+MIN_LANGUAGE_SCORE = 0.001
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
