@@ -35,6 +35,7 @@ LETTERS = 32
 SPAN = 6
 DECAY = 0.6
 LONGEST_WORD = 40
+WORDS_AT_ONCE = 4_096
 # Words that tell labels apart, and the most common words.
 LANDMARKS = (112, 80)
 SAMPLE_PER_LABEL = 1_000
@@ -121,13 +122,18 @@ def fit_svm(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, penalty: float
 
     Each row of ``x`` is an example of both labels, as often as ``toxic`` and ``clean`` say.
     """
-    x = np.hstack((x, np.ones((len(x), 1), x.dtype)))
-    w = np.zeros(x.shape[1])
+    w = np.zeros(x.shape[1] + 1)
     for _ in range(steps):
-        margin = x @ w
-        up, down = toxic * (margin < 1), clean * (margin > -1)
-        scaled = x * (up + down)[:, None].astype(x.dtype)
-        w = np.linalg.solve(scaled.T @ x + penalty * np.eye(len(w)), x.T @ (up - down))
+        left, right = penalty * np.eye(len(w)), np.zeros(len(w))
+        for at in range(0, len(x), WORDS_AT_ONCE):
+            part = x[at:at + WORDS_AT_ONCE]
+            part = np.hstack((part, np.ones((len(part), 1), x.dtype)))
+            margin = part @ w
+            up = toxic[at:at + WORDS_AT_ONCE] * (margin < 1)
+            down = clean[at:at + WORDS_AT_ONCE] * (margin > -1)
+            left += (part * (up + down)[:, None].astype(x.dtype)).T @ part
+            right += part.T @ (up - down)
+        w = np.linalg.solve(left, right)
     return w
 
 
@@ -176,7 +182,10 @@ def fit_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray) -> tuple
     among = landmarks.kernel(landmarks.words)
     values, vectors = np.linalg.eigh((among + among.T) / 2)
     root = (vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])).astype(np.float32)
-    w = fit_svm(landmarks.kernel(words) @ root,
+    x = np.empty((len(words), root.shape[1]), np.float32)
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        x[at:at + WORDS_AT_ONCE] = landmarks.kernel(words[at:at + WORDS_AT_ONCE]) @ root
+    w = fit_svm(x,
                 toxic / max(toxic.sum(), 1.0) / (1 + CLEAN_WEIGHT),
                 clean / max(clean.sum(), 1.0) * CLEAN_WEIGHT / (1 + CLEAN_WEIGHT))
     table = np.zeros(LETTERS ** 4, np.float32)
