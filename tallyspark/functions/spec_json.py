@@ -31,6 +31,9 @@ FORMAT_EXAMPLES = {
 # A missing integer bound lies this far from the given one.
 DEFAULT_RANGE = 100
 
+# Integer bounds are read as this type: 34 digits before the point, 4 after it.
+BOUND_TYPE = "decimal(38,4)"
+
 KNOWN_TYPES = ("object", "array", "string", "integer", "number", "boolean")
 
 # Closing element used to check that a text holds exactly one JSON value (see access_log).
@@ -61,6 +64,11 @@ def str_value(x: str) -> str:
     return f"CASE WHEN {is_str(x)} THEN variant_get({x}, '$', 'string') END"
 
 
+def text_literal(text: str) -> str:
+    """SQL: the text as a string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def escape_pointer(x: str) -> str:
     """SQL: RFC 6901 escaping of one reference token ('~' -> '~0', '/' -> '~1')."""
     return f"replace(replace({x}, '~', '~0'), '/', '~1')"

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions import access_log as AL
+from tallyspark.operators.stages import staged
 from tallyspark.sources.tables import ACCESS_LOG
 
 STDOUT_PREFIX = "stdout/"
@@ -44,19 +45,13 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.length("line") > 0)
 
 
-def _barrier(df: DataFrame, keep: list[str], **cols) -> DataFrame:
-    """Project ``cols`` through a Generate node so later filters cannot be pushed below it
-    and re-evaluate the (costly) expressions."""
-    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in cols.items()]))))
-
-
 def envelopes(lines: DataFrame) -> DataFrame:
     """Nonblank lines with raw text, payload and envelope problem (NULL when good)."""
     keys = ["object_name", "line_no"]
-    staged = _barrier(drop_blank_lines(lines), keys, text=AL.decoded_text("line"))
-    staged = _barrier(staged, keys + ["text"], wrapped=AL.envelope_array("text"))
+    decoded = staged(drop_blank_lines(lines), keys, text=AL.decoded_text("line"))
+    wrapped = staged(decoded, keys + ["text"], wrapped=AL.envelope_array("text"))
     verdict = AL.envelope_verdict("text", "wrapped")
-    return _barrier(staged, keys, raw=F.col("text"), payload=verdict["payload"],
+    return staged(wrapped, keys, raw=F.col("text"), payload=verdict["payload"],
                     problem=verdict["problem"])
 
 
@@ -75,11 +70,11 @@ def envelope_problems(lines: DataFrame) -> DataFrame:
 def extract_fields(payloads: DataFrame) -> DataFrame:
     """Adds ``matched`` and the 11 captured texts (NULL when not matched) to payload rows."""
     keep = [c for c in payloads.columns]
-    staged = _barrier(payloads, keep, matched=AL.matches_grammar("payload"))
-    staged = _barrier(staged, keep + ["matched"],
-                      groups=F.when(F.col("matched"), AL.grammar_fields("payload")))
-    return staged.select(*keep, "matched",
-                         *[F.col("groups")[i].alias(n) for i, n in enumerate(AL.FIELD_NAMES)])
+    tested = staged(payloads, keep, matched=AL.matches_grammar("payload"))
+    split = staged(tested, keep + ["matched"],
+                   groups=F.when(F.col("matched"), AL.grammar_fields("payload")))
+    return split.select(*keep, "matched",
+                        *[F.col("groups")[i].alias(n) for i, n in enumerate(AL.FIELD_NAMES)])
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -91,18 +86,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     fields = extract_fields(envelopes(lines))
     keep = fields.columns
-    split = _barrier(fields, keep,
+    split = staged(fields, keep,
                      status=AL.parse_integer("status_text"),
                      body_bytes_sent=AL.parse_integer("bytes_text"),
                      time_parts=AL.time_parts("time_text"))
-    typed = _barrier(split, keep + ["status", "body_bytes_sent"],
+    typed = staged(split, keep + ["status", "body_bytes_sent"],
                      epoch=AL.epoch_from_parts("time_parts"))
     reason = (F.when(F.col("problem").isNotNull(), F.lit("bad_envelope"))
               .when(~F.col("matched"), F.lit("no_match"))
               .when(F.col("status").isNull(), F.lit("bad_status"))
               .when(F.col("body_bytes_sent").isNull(), F.lit("bad_bytes"))
               .when(F.col("epoch").isNull(), F.lit("bad_time")))
-    return _barrier(typed, keep + ["status", "body_bytes_sent", "epoch"],
+    return staged(typed, keep + ["status", "body_bytes_sent", "epoch"],
                     time_local=AL.epoch_to_timestamp("epoch"), reason=reason)
 
 

@@ -1,19 +1,15 @@
-"""OpenAPI example filling, as table operations over a collection of documents.
-
-Plan:
-
-1. ``documents``: each document is parsed once to a variant. Structural checks and the
-   flattening of paths -> path items -> parameter lists are higher-order functions over
-   that one row (narrow, no shuffle).
-2. ``walk``: schema nodes are expanded one depth level at a time (explode of ``properties``
-   and ``items``); each level is a narrow step that reads the previous level once and is
-   checkpointed, so plans stay one level deep however deep documents nest. The loop is
-   bounded by the deepest document.
-3. ``fold``: examples and annotated node JSON are computed bottom-up, one level at a time.
-   A level's results are grouped by parent pointer and joined to the level above (one
-   shuffle per level, keyed by ``(spec_id, pointer)``; no level is ever collected).
-4. ``annotate``: the depth-0 results are gathered per document as a pointer -> schema map
-   and the document is rebuilt by a narrow projection that replaces only those schemas.
+"""OpenAPI example filling, as column expressions over a collection of documents.
+
+Plan: every step works inside a document's own row, so the whole job is one narrow pass over the
+table, without a shuffle or a join, however deep documents nest.
+
+1. ``documents`` parses each text once to a variant and checks its structure.
+2. ``with_results`` finds the schemas of a document and handles each in two loops, written with
+   Spark's ``aggregate``: one walks down level by level and lists the typed nodes, the other
+   goes through that list from its end and builds each node's example from its children's.
+3. ``annotate`` puts the finished schemas back into the document.
+
+Costly steps sit behind ``staged``, so that later filters cannot repeat them.
 """
 
 from __future__ import annotations
@@ -22,21 +18,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyspark.functions import spec_json as J
-from tallyspark.session import checkpoint_root
+from tallyspark.operators.stages import staged
 
-ERROR_ORDER = ("invalid_json", "no_paths", "bad_path_item", "unknown_type", "bad_bounds")
-STRUCTURAL_ERRORS = ("invalid_json", "no_paths", "bad_path_item")
 SEED = 0
 
+NODE_TYPE = "struct<pointer:string,parent:string,name:string,depth:int,type:string,node:variant>"
+LISTED_TYPE = NODE_TYPE[:-1] + ",kids:int>"
+BUILT_TYPE = "struct<name:string,example:variant,new_node:variant>"
+
 
 def documents(specs: DataFrame) -> DataFrame:
-    """spec_id (and any other columns) plus v (variant or NULL), paths and structural error."""
-    d = specs.withColumn("v", J.parse_document("doc"))
-    d = d.withColumn("paths", F.expr("try_variant_get(v, '$.paths', 'map<string,variant>')"))
+    """The given columns plus v (variant or NULL), paths and structural_error."""
+    d = staged(specs, specs.columns, v=J.parse_document("doc"))
+    d = staged(d, d.columns, paths=F.expr("try_variant_get(v, '$.paths', 'map<string,variant>')"))
     structural = F.expr(f"""CASE WHEN {J.obj('v')} IS NULL THEN 'invalid_json'
         WHEN paths IS NULL THEN 'no_paths'
         WHEN {J.bad_path_item('paths')} THEN 'bad_path_item' END""")
-    return d.withColumn("structural_error", structural)
+    return staged(d, d.columns, structural_error=structural)
 
 
 def read_flags(docs: DataFrame) -> DataFrame:
@@ -51,7 +49,6 @@ def parameters(docs: DataFrame) -> DataFrame:
     """One row per parameter whose schema is a non-empty object, with its pointer."""
     usable = docs.where(F.col("structural_error").isNull())
     entries = usable.select("spec_id", F.explode(F.expr(J.parameter_entries("paths"))).alias("e"))
-    schema = J.field("e.param", "schema")
     rows = entries.select(
         "spec_id",
         F.col("e.path").alias("path"), F.col("e.method").alias("method"),
@@ -59,175 +56,182 @@ def parameters(docs: DataFrame) -> DataFrame:
         F.expr(J.str_value(J.field("e.param", "name"))).alias("name"),
         F.expr(J.str_value(J.field("e.param", "in"))).alias("location"),
         F.concat(F.col("e.list_pointer"), F.lit("/"), F.col("e.position"), F.lit("/schema")).alias("pointer"),
-        F.expr(schema).alias("node"))
+        F.expr(J.field("e.param", "schema")).alias("node"))
     return rows.where(F.expr(f"size({J.obj('node')}) > 0"))
 
 
-def request_bodies(docs: DataFrame) -> DataFrame:
-    """One row per requestBody media-type schema that is a non-empty object."""
-    usable = docs.where(F.col("structural_error").isNull())
-    entries = usable.select("spec_id", F.explode(F.expr(J.request_body_entries("paths"))).alias("e"))
-    rows = entries.select("spec_id", F.col("e.pointer").alias("pointer"), F.col("e.schema").alias("node"))
-    return rows.where(F.expr(f"size({J.obj('node')}) > 0"))
+# ---- the schemas of a document, as SQL over its paths ------------------------------------------
+
+def parameter_schemas() -> str:
+    """SQL: array of (pointer, node) for the schema of every parameter."""
+    return f"""transform({J.parameter_entries('paths')}, e -> named_struct(
+        'pointer', concat(e.list_pointer, '/', e.position, '/schema'),
+        'node', {J.field('e.param', 'schema')}))"""
+
+
+def request_body_schemas() -> str:
+    """SQL: array of (pointer, node) for every media-type schema of every request body."""
+    return f"""transform({J.request_body_entries('paths')}, e -> named_struct(
+        'pointer', e.pointer, 'node', e.schema))"""
+
+
+# ---- walking down ------------------------------------------------------------------------------
+
+def _let(value: str, name: str, body: str) -> str:
+    """SQL: ``body`` with ``name`` standing for ``value``, which is evaluated once."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+def _visited_type(node: str) -> str:
+    """SQL: the node's type as text, or NULL for nodes that get no example: those that are no
+    objects and those whose type is absent, null, '' or an empty list."""
+    t = J.field(node, "type")
+    return _let(t, "t", f"""CASE WHEN t IS NULL OR is_variant_null(t) THEN NULL
+        WHEN {J.is_str('t')} THEN nullif(variant_get(t, '$', 'string'), '')
+        WHEN size({J.arr('t')}) = 0 THEN NULL ELSE to_json(t) END""")
+
+
+def _node(pointer: str, parent: str, name: str, depth: str, node: str) -> str:
+    return (f"named_struct('pointer', {pointer}, 'parent', {parent}, 'name', {name}, "
+            f"'depth', {depth}, 'type', {_visited_type(node)}, 'node', {node})")
+
+
+def _children() -> str:
+    """SQL over the node ``n``: its typed children, from properties or items."""
+    prop = _node(f"concat(n.pointer, '/properties/', {J.escape_pointer('p.key')})",
+                 "n.pointer", "p.key", "n.depth + 1", "p.value")
+    item = _node("concat(n.pointer, '/items')", "n.pointer", "CAST(NULL AS STRING)", "n.depth + 1",
+                 J.field("n.node", "items"))
+    return f"""filter(CASE n.type
+        WHEN 'object' THEN coalesce(transform(map_entries({J.obj(J.field('n.node', 'properties'))}),
+             p -> {prop}), CAST(array() AS array<{NODE_TYPE}>))
+        WHEN 'array' THEN array({item})
+        ELSE CAST(array() AS array<{NODE_TYPE}>) END, c -> c.type IS NOT NULL)"""
+
+
+def _listed_nodes(root: str) -> str:
+    """SQL: the typed nodes below and at ``root`` (pointer, node), level by level, each with the
+    number of its typed children.
+
+    A level has at least one opening brace of its own in the schema's text, so their number is
+    enough turns for the loop; turns after the last level change nothing.
+    """
+    text = f"to_json({root}.node)"
+    turns = _let(text, "txt", "length(txt) - length(replace(txt, '{', ''))")
+    first = _node(f"{root}.pointer", "CAST(NULL AS STRING)", "CAST(NULL AS STRING)", "0", f"{root}.node")
+    start = f"""CAST(named_struct('open', filter(array({first}), c -> c.type IS NOT NULL), 'done', array())
+        AS struct<open:array<{NODE_TYPE}>,done:array<{LISTED_TYPE}>>)"""
+    listed = ", ".join(f"'{f}', x.n.{f}" for f in ("pointer", "parent", "name", "depth", "type", "node"))
+    step = _let(f"transform(s.open, n -> named_struct('n', n, 'kids', {_children()}))", "level", f"""
+        named_struct('open', flatten(transform(level, x -> x.kids)),
+            'done', concat(s.done, transform(level, x -> named_struct({listed}, 'kids', size(x.kids)))))""")
+    return f"""aggregate(sequence(0, {turns}), {start},
+        (s, turn) -> CASE WHEN size(s.open) = 0 THEN s ELSE {step} END, s -> s.done)"""
+
+
+# ---- building examples -------------------------------------------------------------------------
+
+def _with(name: str, fields: list[str], **new: str) -> str:
+    """SQL: the struct ``name`` with its ``fields`` and the ``new`` ones."""
+    parts = [f"'{f}', {name}.{f}" for f in fields] + [f"'{f}', {x}" for f, x in new.items()]
+    return f"named_struct({', '.join(parts)})"
+
 
+def _with_bounds(nodes: str, seed: int) -> str:
+    """SQL: the nodes with lo, hi, int_example and own_error.
 
-def _classify(nodes: DataFrame) -> DataFrame:
-    """Adds ``type`` and keeps only visited nodes: objects whose 'type' is present and not
-    null, '' or an empty list."""
-    t = J.field("node", "type")
-    visited = F.expr(f"""{t} IS NOT NULL AND NOT is_variant_null({t})
-        AND NOT ({J.is_str(t)} AND {J.str_value(t)} = '')
-        AND NOT coalesce(size({J.arr(t)}) = 0, false)""")
-    typ = F.expr(f"CASE WHEN {J.is_str(t)} THEN {J.str_value(t)} ELSE to_json({t}) END")
-    return nodes.where(visited).withColumn("type", typ)
-
-
-def _children(level: DataFrame) -> DataFrame:
-    """Candidate children of visited nodes: property values of objects and the items of
-    arrays, produced by a single explode so each level's plan reads the previous level once."""
-    props = J.obj(J.field("node", "properties"))
-    kids = F.expr(f"""concat(
-        CASE WHEN type = 'object' THEN coalesce(transform(map_entries({props}), e -> named_struct(
-            'name', e.key, 'kind', 'p', 'node', e.value)), array()) ELSE array() END,
-        CASE WHEN type = 'array' AND {J.field('node', 'items')} IS NOT NULL THEN array(named_struct(
-            'name', CAST(NULL AS STRING), 'kind', 'i', 'node', {J.field('node', 'items')}))
-            ELSE array() END)""")
-    exploded = level.select("spec_id", F.col("pointer").alias("parent"), F.explode(kids).alias("c"))
-    child_pointer = F.when(F.col("c.kind") == "p",
-                           F.concat(F.col("parent"), F.lit("/properties/"),
-                                    F.expr(J.escape_pointer("c.name")))
-                           ).otherwise(F.concat(F.col("parent"), F.lit("/items")))
-    return exploded.select("spec_id", child_pointer.alias("pointer"), "parent",
-                           F.col("c.name").alias("name"), F.col("c.kind").alias("kind"),
-                           F.col("c.node").alias("node"))
-
-
-def _keep(df: DataFrame) -> DataFrame:
-    """Checkpoint a level: it cuts the lineage, so the next level's plan (and every plan
-    description Spark builds for it) stays one level deep however deep documents nest."""
-    return df.checkpoint()
-
-
-def walk(roots: DataFrame) -> list[DataFrame]:
-    """Visited schema nodes, one frame per depth, starting from ``roots``
-    ``(spec_id, pointer, node)``. Each level reads the previous one once."""
-    checkpoint_root(roots.sparkSession)
-    level = _keep(_classify(roots.select(
-        "spec_id", "pointer", F.lit(None).cast("string").alias("parent"),
-        F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("kind"),
-        "node")).withColumn("depth", F.lit(0)))
-    levels = [level]
-    depth = 0
-    while True:
-        depth += 1
-        # A lazy checkpoint is written by the job of the emptiness test itself.
-        nxt = _classify(_children(level)).withColumn("depth", F.lit(depth)).checkpoint(eager=False)
-        if nxt.isEmpty():
-            return levels
-        levels.append(nxt)
-        level = nxt
-
-
-def _lit_json(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _example_columns(nodes: DataFrame, seed: int) -> DataFrame:
-    """Adds lo, hi, own_error and example (JSON text) to a level joined with its kids."""
-    minimum = "try_variant_get(node, '$.minimum', 'bigint')"
-    maximum = "try_variant_get(node, '$.maximum', 'bigint')"
-    d = nodes.withColumn("lo", F.expr(f"""CASE WHEN type != 'integer' THEN NULL
-            WHEN {minimum} IS NULL AND {maximum} IS NULL THEN NULL
-            WHEN {minimum} IS NULL THEN try_subtract({maximum}, {J.DEFAULT_RANGE})
-            ELSE {minimum} END""")) \
-        .withColumn("hi", F.expr(f"""CASE WHEN type != 'integer' THEN NULL
-            WHEN {minimum} IS NULL AND {maximum} IS NULL THEN NULL
-            WHEN {maximum} IS NULL THEN try_add({minimum}, {J.DEFAULT_RANGE})
-            ELSE {maximum} END"""))
-    span = "(CAST(hi AS DECIMAL(38,0)) - CAST(lo AS DECIMAL(38,0)) + 1)"
-    draw = f"CAST(CAST(lo AS DECIMAL(38,0)) + pmod(CAST(xxhash64({seed}, spec_id, pointer) AS DECIMAL(38,0)), {span}) AS BIGINT)"
-    d = d.withColumn("int_example", F.expr(f"""CASE WHEN type != 'integer' THEN NULL
-            WHEN lo IS NULL AND hi IS NULL THEN 777 WHEN lo > hi THEN NULL ELSE {draw} END"""))
+    Bounds are compared as decimals, so very large and fractional ones count as they are.
+    """
+    fields = ["pointer", "parent", "name", "depth", "type", "node", "kids"]
+    bound = "CASE WHEN n.type = 'integer' THEN try_variant_get(n.node, '$.{}', '" + J.BOUND_TYPE + "') END"
+    given = _with("n", fields, low=bound.format("minimum"), high=bound.format("maximum"))
+    ranged = _with("n", fields,
+                   lo=f"CAST(ceil(coalesce(n.low, n.high - {J.DEFAULT_RANGE})) AS DECIMAL(38,0))",
+                   hi=f"CAST(floor(coalesce(n.high, n.low + {J.DEFAULT_RANGE})) AS DECIMAL(38,0))")
     known = ", ".join(f"'{t}'" for t in J.KNOWN_TYPES)
-    d = d.withColumn("own_error", F.expr(f"""CASE WHEN type NOT IN ({known}) THEN 'unknown_type'
-            WHEN type = 'integer' AND lo > hi THEN 'bad_bounds' END"""))
-    enum = J.arr(J.field("node", "enum"))
-    fmt = J.str_value(J.field("node", "format"))
-    fmt_cases = " ".join(f"WHEN {fmt} = '{k}' THEN {_lit_json(v)}" for k, v in J.FORMAT_EXAMPLES.items())
-    props = J.obj(J.field("node", "properties"))
-    kid_examples = "map_from_entries(transform(filter(kids, k -> k.kind = 'p'), k -> struct(k.name, k.example)))"
-    object_example = (f"to_json(map_from_arrays(map_keys({props}), transform(map_keys({props}), "
-                      f"n -> coalesce(parse_json(try_element_at({kid_examples}, n)), parse_json('null')))))")
-    item_kid = "try_element_at(filter(kids, k -> k.kind = 'i'), 1)"
-    D = {k: _lit_json(v) for k, v in J.DEFAULT_EXAMPLES.items()}
-    example = F.expr(f"""CASE
-        WHEN own_error IS NOT NULL OR exists(kids, k -> k.example IS NULL) THEN NULL
-        WHEN type = 'string' THEN CASE WHEN coalesce(size({enum}), 0) > 0 THEN to_json(try_element_at({enum}, 1))
-             {fmt_cases} ELSE {D['string']} END
-        WHEN type = 'integer' THEN CAST(int_example AS STRING)
-        WHEN type = 'number' THEN {D['number']}
-        WHEN type = 'boolean' THEN {D['boolean']}
-        WHEN type = 'array' THEN CASE WHEN {item_kid} IS NOT NULL THEN concat('[', {item_kid}.example, ']')
-             ELSE {D['array']} END
-        WHEN type = 'object' THEN CASE WHEN coalesce(size({props}), 0) > 0 THEN {object_example}
-             ELSE {D['object']} END END""")
-    return d.withColumn("example", example)
-
-
-def _annotated_node(d: DataFrame) -> DataFrame:
-    """Adds new_node: the node with 'example' set and visited children replaced by theirs."""
-    base = J.obj("node")
-    props = J.obj(J.field("node", "properties"))
-    kid_nodes = "map_from_entries(transform(filter(kids, k -> k.kind = 'p'), k -> struct(k.name, k.new_node)))"
-    item_kid = "try_element_at(filter(kids, k -> k.kind = 'i'), 1)"
-    new_node = F.expr(f"""CASE
-        WHEN type = 'object' AND coalesce(size({props}), 0) > 0 THEN to_variant_object(map_concat({base},
-             map('properties', to_variant_object(map_concat({props}, {kid_nodes})), 'example', parse_json(example))))
-        WHEN type = 'array' AND {item_kid} IS NOT NULL THEN to_variant_object(map_concat({base},
-             map('items', {item_kid}.new_node, 'example', parse_json(example))))
-        ELSE to_variant_object(map_concat({base}, map('example', parse_json(example)))) END""")
-    return d.withColumn("new_node", new_node)
-
-
-def fold(levels: list[DataFrame], seed: int = SEED) -> list[DataFrame]:
-    """Examples and annotated nodes per level, computed deepest level first."""
-    kid_type = "array<struct<kind:string,name:string,example:string,new_node:variant>>"
-    results: list[DataFrame] = []
-    below: DataFrame | None = None
-    for level in reversed(levels):
-        if below is None:
-            nodes = level.withColumn("kids", F.expr(f"CAST(array() AS {kid_type})"))
-        else:
-            kids = (below.groupBy(F.col("spec_id").alias("k_spec"), F.col("parent").alias("k_parent"))
-                    .agg(F.collect_list(F.struct("kind", "name", "example", "new_node")).alias("kids")))
-            nodes = (level.join(kids, (level.spec_id == kids.k_spec) & (level.pointer == kids.k_parent), "left")
-                     .drop("k_spec", "k_parent")
-                     .withColumn("kids", F.expr(f"coalesce(kids, CAST(array() AS {kid_type}))")))
-        done = _keep(_annotated_node(_example_columns(nodes, seed)).drop("kids"))
-        results.append(done)
-        below = done
-    results.reverse()
-    return results
-
-
-def node_rows(results: list[DataFrame]) -> DataFrame:
-    """All visited nodes with their examples, every depth."""
-    cols = ["spec_id", "pointer", "parent", "depth", "type", "lo", "hi", "int_example",
-            "own_error", "example", "node"]
-    out = results[0].select(*cols)
-    for r in results[1:]:
-        out = out.unionByName(r.select(*cols))
-    return out
-
-
-def spec_errors(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """First error per document, in the order of ERROR_ORDER."""
-    flags = (nodes.groupBy("spec_id")
-             .agg(F.max((F.col("own_error") == "unknown_type").cast("int")).alias("unknown"),
-                  F.max((F.col("own_error") == "bad_bounds").cast("int")).alias("bounds")))
-    return (docs.select("spec_id", "structural_error").join(flags, "spec_id", "left")
-            .select("spec_id", F.expr("""CASE WHEN structural_error IS NOT NULL THEN structural_error
-                WHEN unknown = 1 THEN 'unknown_type' WHEN bounds = 1 THEN 'bad_bounds' END""").alias("error")))
+    draw = f"n.lo + pmod(CAST(xxhash64({seed}, spec_id, n.pointer) AS DECIMAL(38,0)), n.hi - n.lo + 1)"
+    final = _with("n", fields + ["lo", "hi"],
+                  int_example=f"""CAST(CASE WHEN n.type != 'integer' OR n.lo > n.hi THEN NULL
+                      WHEN n.lo IS NULL THEN 777 ELSE {draw} END AS DECIMAL(38,0))""",
+                  own_error=f"""CASE WHEN n.type NOT IN ({known}) THEN 'unknown_type'
+                      WHEN n.lo > n.hi THEN 'bad_bounds' END""")
+    return f"transform(transform(transform({nodes}, n -> {given}), n -> {ranged}), n -> {final})"
+
+
+def _example() -> str:
+    """SQL over the node ``n`` and its finished children ``k``: the example, as a variant."""
+    enum, fmt = J.arr(J.field("n.node", "enum")), J.str_value(J.field("n.node", "format"))
+    formats = " ".join(f"WHEN '{k}' THEN {J.text_literal(v)}" for k, v in J.FORMAT_EXAMPLES.items())
+    defaults = " ".join(f"WHEN '{k}' THEN {J.text_literal(v)}" for k, v in J.DEFAULT_EXAMPLES.items())
+    props = J.obj(J.field("n.node", "properties"))
+    return f"""CASE WHEN n.own_error IS NOT NULL OR exists(k, c -> c.example IS NULL) THEN NULL
+        WHEN n.type = 'string' THEN coalesce(try_element_at({enum}, 1),
+             parse_json(CASE {fmt} {formats} ELSE {J.text_literal(J.DEFAULT_EXAMPLES['string'])} END))
+        WHEN n.type = 'integer' THEN parse_json(CAST(n.int_example AS STRING))
+        WHEN n.type = 'array' AND size(k) > 0 THEN to_variant_object(transform(k, c -> c.example))
+        WHEN n.type = 'object' AND size({props}) > 0 THEN to_variant_object(map_concat(
+             transform_values({props}, (pk, pv) -> parse_json('null')),
+             map_from_entries(transform(k, c -> struct(c.name, c.example)))))
+        ELSE parse_json(CASE n.type {defaults} END) END"""
+
+
+def _new_node() -> str:
+    """SQL over ``n``, ``k`` and the example ``ex``: the node with 'example' set and its typed
+    children replaced by their finished forms."""
+    base, props = J.obj("n.node"), J.obj(J.field("n.node", "properties"))
+    return f"""to_variant_object(CASE
+        WHEN n.type = 'object' AND size(k) > 0 THEN map_concat({base}, map('example', ex, 'properties',
+             to_variant_object(map_concat({props}, map_from_entries(transform(k, c -> struct(c.name, c.new_node)))))))
+        WHEN n.type = 'array' AND size(k) > 0 THEN map_concat({base}, map('example', ex, 'items', k[0].new_node))
+        ELSE map_concat({base}, map('example', ex)) END)"""
+
+
+def _finished(root: str, seed: int) -> str:
+    """SQL: pointer, the typed nodes with their examples, and the new schema of one root.
+
+    The nodes are listed level by level. Read from the end, the children of a node are therefore
+    always the oldest finished ones that no parent has taken yet.
+    """
+    start = f"""CAST(named_struct('waiting', array(), 'examples', array())
+        AS struct<waiting:array<{BUILT_TYPE}>,examples:array<string>>)"""
+    built = _let(_example(), "ex", f"""named_struct(
+        'waiting', concat(slice(s.waiting, n.kids + 1, size(s.waiting)),
+             array(named_struct('name', n.name, 'example', ex, 'new_node', {_new_node()}))),
+        'examples', concat(s.examples, array(to_json(ex))))""")
+    loop = f"""aggregate(reverse(nodes), {start},
+        (s, n) -> {_let('slice(s.waiting, 1, n.kids)', 'k', built)})"""
+    row = _with("n", ["pointer", "parent", "depth", "type", "lo", "hi", "int_example", "own_error"],
+                example="x")
+    return _let(_with_bounds(_listed_nodes(root), seed), "nodes", _let(loop, "f", f"""named_struct(
+        'pointer', {root}.pointer, 'new_node', try_element_at(f.waiting, 1).new_node,
+        'nodes', zip_with(nodes, reverse(f.examples), (n, x) -> {row}))"""))
+
+
+def with_results(docs: DataFrame, schemas: str, seed: int = SEED) -> DataFrame:
+    """Adds ``results``: one finished element per non-empty schema object that the SQL expression
+    ``schemas`` finds in a document (NULL for documents with a structural error)."""
+    results = f"""CASE WHEN structural_error IS NULL THEN transform(
+        filter({schemas}, r -> size({J.obj('r.node')}) > 0), r -> {_finished('r', seed)}) END"""
+    return staged(docs, docs.columns, results=F.expr(results))
+
+
+def node_rows(results: DataFrame) -> DataFrame:
+    """All typed nodes with their examples, one row each."""
+    return results.select("spec_id", F.inline(F.expr("flatten(results.nodes)")))
+
+
+# ---- documents ---------------------------------------------------------------------------------
+
+def document_error() -> F.Column:
+    """The first problem of a document: of its structure, then of types, then of bounds."""
+    found = "exists(results, r -> exists(r.nodes, n -> n.own_error = '{0}')) THEN '{0}'"
+    return F.expr(f"""CASE WHEN structural_error IS NOT NULL THEN structural_error
+        WHEN {found.format('unknown_type')} WHEN {found.format('bad_bounds')} END""")
+
+
+def spec_errors(results: DataFrame) -> DataFrame:
+    """spec_id and error (NULL when the document can be annotated)."""
+    return results.select("spec_id", document_error().alias("error"))
 
 
 def _rebuild_list(lst: str, prefix: str) -> str:
@@ -251,19 +255,9 @@ def rebuilt_document() -> F.Column:
         to_variant_object(transform_values(paths, (pk, pv) -> {item}))))))""")
 
 
-def annotate(docs: DataFrame, results: list[DataFrame]) -> DataFrame:
+def annotate(results: DataFrame) -> DataFrame:
     """spec_id, doc (annotated JSON, NULL on error) and error, for every document."""
-    nodes = node_rows(results) if results else None
-    if nodes is None:
-        errors = docs.select("spec_id", F.col("structural_error").alias("error"))
-        repl = None
-    else:
-        errors = spec_errors(docs, nodes)
-        repl = (results[0].groupBy("spec_id")
-                .agg(F.map_from_entries(F.collect_list(F.struct("pointer", "new_node"))).alias("repl")))
-    d = docs.select("spec_id", "v", "paths").join(errors, "spec_id", "left")
-    if repl is not None:
-        d = d.join(repl, "spec_id", "left")
-    else:
-        d = d.withColumn("repl", F.expr("CAST(NULL AS map<string,variant>)"))
-    return d.select("spec_id", F.when(F.col("error").isNull(), rebuilt_document()).alias("doc"), "error")
+    repl = F.expr("map_from_entries(transform(results, r -> struct(r.pointer, r.new_node)))")
+    d = staged(results, ["spec_id", "v", "paths"], error=document_error(), repl=repl)
+    return staged(d, ["spec_id"], doc=F.when(F.col("error").isNull(), rebuilt_document()),
+                  error=F.col("error"))

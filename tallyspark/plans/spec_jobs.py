@@ -48,19 +48,15 @@ class SpecRun:
         return self._get("parameters", lambda: SP.parameters(self.docs))
 
     @property
-    def levels(self) -> list[DataFrame]:
-        return self._get("levels", lambda: SP.walk(self.parameters.select("spec_id", "pointer", "node")))
-
-    @property
-    def results(self) -> list[DataFrame]:
-        return self._get("results", lambda: SP.fold(self.levels, self.seed))
+    def results(self) -> DataFrame:
+        return self._get("results", lambda: SP.with_results(self.docs, SP.parameter_schemas(), self.seed))
 
     @property
     def nodes(self) -> DataFrame:
-        return self._get("nodes", lambda: SP.node_rows(self.results))
+        return SP.node_rows(self.results)
 
     def annotated(self) -> DataFrame:
-        return SP.annotate(self.docs, self.results)
+        return SP.annotate(self.results)
 
 
 def _run(spark: SparkSession, root: str) -> SpecRun:
@@ -110,16 +106,11 @@ def spec_parameters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def schema_nodes(spark: SparkSession, root: str) -> DataFrame:
-    levels = _run(spark, root).levels
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.select("spec_id", "pointer", "parent", F.col("depth").cast("int"), "type")
+    return _run(spark, root).nodes.select("spec_id", "pointer", "parent", "depth", "type")
 
 
 def spec_errors(spark: SparkSession, root: str) -> DataFrame:
-    run = _run(spark, root)
-    return SP.spec_errors(run.docs, run.nodes)
+    return SP.spec_errors(_run(spark, root).results)
 
 
 def _examples_of(run: SpecRun, types: tuple[str, ...]) -> DataFrame:
@@ -137,7 +128,8 @@ def string_examples(spark: SparkSession, root: str) -> DataFrame:
 
 def integer_examples(spark: SparkSession, root: str) -> DataFrame:
     return _examples_of(_run(spark, root), ("integer",)).select(
-        "spec_id", "pointer", "lo", "hi", F.col("int_example").alias("example"))
+        "spec_id", "pointer", *[F.col(c).try_cast("bigint").alias(name) for c, name in
+                               (("lo", "lo"), ("hi", "hi"), ("int_example", "example"))])
 
 
 def array_examples(spark: SparkSession, root: str) -> DataFrame:
@@ -158,8 +150,7 @@ def attach_examples(spark: SparkSession, root: str) -> DataFrame:
 
 def request_body_examples(spark: SparkSession, root: str) -> DataFrame:
     run = _run(spark, root)
-    levels = SP.walk(SP.request_bodies(run.docs))
-    results = SP.fold(levels, run.seed)
+    results = SP.with_results(run.docs, SP.request_body_schemas(), run.seed)
     return SP.node_rows(results).select("spec_id", "pointer", "type", "example")
 
 

@@ -174,7 +174,7 @@ def test_branches(spark):
     ]
     specs = _docs(spark, docs)
     check_against_rules(spark, specs)
-    errors = {r.spec_id: r.error for r in SP.spec_errors(SP.documents(specs), SJ.SpecRun(specs).nodes).collect()}
+    errors = {r.spec_id: r.error for r in SP.spec_errors(SJ.SpecRun(specs).results).collect()}
     assert errors == {1: None, 2: None, 3: None, 4: "bad_bounds", 5: "unknown_type", 6: "unknown_type",
                       7: "no_paths", 8: "bad_path_item", 9: "invalid_json", 10: "invalid_json", 11: None}
 
@@ -185,8 +185,36 @@ def test_deep_chain_and_unicode_names(spark):
         node = {"type": "object", "properties": {f"é{i}~": node}} if i % 2 else {"type": "array", "items": node}
     specs = _docs(spark, [_doc([{"name": "deep", "in": "query", "schema": node}])])
     check_against_rules(spark, specs)
-    nodes = SJ.SpecRun(specs).levels
-    assert len(nodes) == 31
+    assert SJ.SpecRun(specs).nodes.count() == 31
+
+
+def test_very_deep_document_beside_a_flat_one(spark):
+    text = '{"type": "string"}'
+    for _ in range(600):
+        text = '{"type": "array", "items": ' + text + "}"
+    deep = _doc([{"name": "deep", "in": "query", "schema": "HERE"}]).replace('"HERE"', text)
+    flat = _doc([{"name": "flat", "in": "query", "schema": {"type": "boolean"}}])
+    run = SJ.SpecRun(_docs(spark, [deep, flat]))
+    got = {r.spec_id: r for r in run.annotated().collect()}
+    assert got[1].error is None and got[1].doc.count('"example"') == 601
+    assert json.loads(got[2].doc)["paths"]["/a/{id}"]["get"]["parameters"][0]["schema"]["example"] is True
+    assert {r.spec_id: r["count"] for r in run.nodes.groupBy("spec_id").count().collect()} == {1: 601, 2: 1}
+
+
+def test_large_and_fractional_bounds(spark):
+    def p(schema):
+        return {"name": "x", "in": "query", "schema": {"type": "integer"} | schema}
+    specs = _docs(spark, [_doc([p({"minimum": 10 ** 20, "maximum": 5})]),
+                          _doc([p({"minimum": 1.5, "maximum": 2.5})]),
+                          _doc([p({"minimum": 10 ** 20, "maximum": 10 ** 20})])])
+    run = SJ.SpecRun(specs)
+    assert {r.spec_id: r.error for r in SP.spec_errors(run.results).collect()} == {1: "bad_bounds", 2: None, 3: None}
+    assert {r.spec_id: r.example for r in run.nodes.collect()} == {1: None, 2: "2", 3: str(10 ** 20)}
+
+
+def test_job_stays_inside_each_document(spark, data_dir):
+    plan = SJ.spec_examples(spark, f"{data_dir}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan and plan.count("FileScan") == 1
 
 
 def test_parameters_flatten(spark):
