@@ -91,6 +91,13 @@ def envelope_verdict(text: Column | str, wrapped: Column | str) -> dict[str, Col
     return {"payload": payload, "problem": problem}
 
 
+def insert_id(wrapped: Column | str) -> Column:
+    """The envelope's insertId when it is a JSON string, else NULL."""
+    value = F.call_function("try_variant_get", _c(wrapped), F.lit("$[0].insertId"))
+    return F.when(F.call_function("schema_of_variant", value) == "STRING",
+                  F.call_function("variant_get", value, F.lit("$"), F.lit("string")))
+
+
 def matches_grammar(payload: Column | str) -> Column:
     return _c(payload).rlike(ACCESS_LOG_PATTERN)
 

@@ -74,6 +74,19 @@ def escape_pointer(x: str) -> str:
     return f"replace(replace({x}, '~', '~0'), '/', '~1')"
 
 
+def value_key(json: str) -> str:
+    """SQL: a hash of JSON text (as ``to_json`` writes it) that is equal for equal values: numbers
+    count by value, so 100 equals 1e2.
+
+    Escaped backslashes and quotes become control characters, which JSON text never holds as
+    they are; a string is then simply what lies between two quotes.
+    """
+    plain = f"replace(replace({json}, '\\\\\\\\', '\\u0001'), '\\\\\"', '\\u0002')"
+    tokens = f"""regexp_extract_all({plain}, '"[^"]*"|-?[0-9][0-9.eE+-]*|[^"0-9-]+', 0)"""
+    number = "concat(CAST(t AS DOUBLE) + 0.0D, '~', coalesce(try_cast(t AS DECIMAL(38,18)), 0))"
+    return f"sha2(array_join(transform({tokens}, t -> IF(t RLIKE '^-?[0-9]', {number}, t)), ''), 256)"
+
+
 def parse_document(doc: Column | str) -> Column:
     """Variant of the text when it is exactly one JSON value with only white space around it."""
     d = F.col(doc) if isinstance(doc, str) else doc

@@ -11,7 +11,7 @@ expressions twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import access_log as AL
@@ -45,14 +45,16 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.length("line") > 0)
 
 
-def envelopes(lines: DataFrame) -> DataFrame:
-    """Nonblank lines with raw text, payload and envelope problem (NULL when good)."""
+def envelopes(lines: DataFrame, with_id: bool = False) -> DataFrame:
+    """Nonblank lines with raw text, payload and envelope problem (NULL when good), and on request
+    the envelope's ``insert_id`` (NULL unless it is a JSON string)."""
     keys = ["object_name", "line_no"]
     decoded = staged(drop_blank_lines(lines), keys, text=AL.decoded_text("line"))
     wrapped = staged(decoded, keys + ["text"], wrapped=AL.envelope_array("text"))
     verdict = AL.envelope_verdict("text", "wrapped")
-    return staged(wrapped, keys, raw=F.col("text"), payload=verdict["payload"],
-                    problem=verdict["problem"])
+    if with_id:
+        verdict["insert_id"] = AL.insert_id("wrapped")
+    return staged(wrapped, keys, raw=F.col("text"), **verdict)
 
 
 def unwrap_payload(lines: DataFrame) -> DataFrame:
@@ -77,14 +79,15 @@ def extract_fields(payloads: DataFrame) -> DataFrame:
                         *[F.col("groups")[i].alias(n) for i, n in enumerate(AL.FIELD_NAMES)])
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, with_id: bool = False) -> DataFrame:
     """Classify every nonblank line.
 
     Columns: object_name, line_no, raw (strict UTF-8 text), payload, problem, matched, the
     11 captured texts, status, body_bytes_sent, epoch, time_local and reason (NULL when the
-    line is accepted; otherwise bad_envelope, no_match, bad_status, bad_bytes or bad_time).
+    line is accepted; otherwise bad_envelope, no_match, bad_status, bad_bytes or bad_time). On
+    request also ``insert_id``, the id of the export entry.
     """
-    fields = extract_fields(envelopes(lines))
+    fields = extract_fields(envelopes(lines, with_id))
     keep = fields.columns
     split = staged(fields, keep,
                      status=AL.parse_integer("status_text"),
@@ -125,3 +128,30 @@ def escaped_rows(accepted_keyed: DataFrame) -> DataFrame:
         "http_referer",
         AL.escape_quotes("http_user_agent").alias("http_user_agent"),
         "gzip_ratio")
+
+
+def first_of_entries(rows: DataFrame) -> DataFrame:
+    """One row per export entry of keyed rows with ``insert_id`` and ``created_at``.
+
+    Of the rows that share an insert_id, the one of the earliest object stays (then the smaller
+    object_name, then the smaller line_no). Rows without an id all stay. Rows are reduced before
+    the shuffle, so an id with very many copies is no hot spot.
+    """
+    place = F.struct(F.col("created_at").isNull(), "created_at", "object_name", "line_no")
+    alone = F.when(F.col("insert_id").isNull(), F.struct("object_name", "line_no"))
+    return (rows.groupBy("insert_id", alone.alias("alone"))
+            .agg(F.min_by(F.struct(*[c for c in rows.columns if c != "insert_id"]), place).alias("row"))
+            .select("insert_id", "row.*"))
+
+
+def rejects_by_hour(parsed: DataFrame, objects: DataFrame) -> DataFrame:
+    """Rejected lines per hour of object creation and reason, beside all nonblank lines of the hour.
+
+    Lines are counted per object before the listing is joined.
+    """
+    counts = parsed.groupBy("object_name", "reason").agg(F.count(F.lit(1)).alias("n"))
+    hourly = (counts.join(objects.select("object_name", "created_at"), "object_name")
+              .groupBy(F.date_trunc("hour", "created_at").alias("hour"), "reason")
+              .agg(F.sum("n").alias("rejected")))
+    return (hourly.withColumn("lines", F.sum("rejected").over(Window.partitionBy("hour")))
+            .where(F.col("reason").isNotNull()).select("hour", "reason", "rejected", "lines"))

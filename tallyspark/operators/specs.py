@@ -14,7 +14,7 @@ Costly steps sit behind ``staged``, so that later filters cannot repeat them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions import spec_json as J
@@ -48,23 +48,18 @@ def read_flags(docs: DataFrame) -> DataFrame:
 def parameters(docs: DataFrame) -> DataFrame:
     """One row per parameter whose schema is a non-empty object, with its pointer."""
     usable = docs.where(F.col("structural_error").isNull())
-    entries = usable.select("spec_id", F.explode(F.expr(J.parameter_entries("paths"))).alias("e"))
-    rows = entries.select(
-        "spec_id",
-        F.col("e.path").alias("path"), F.col("e.method").alias("method"),
-        F.col("e.position").cast("int").alias("position"),
-        F.expr(J.str_value(J.field("e.param", "name"))).alias("name"),
-        F.expr(J.str_value(J.field("e.param", "in"))).alias("location"),
-        F.concat(F.col("e.list_pointer"), F.lit("/"), F.col("e.position"), F.lit("/schema")).alias("pointer"),
-        F.expr(J.field("e.param", "schema")).alias("node"))
+    rows = usable.select("spec_id", F.inline(F.expr(parameter_schemas())))
     return rows.where(F.expr(f"size({J.obj('node')}) > 0"))
 
 
 # ---- the schemas of a document, as SQL over its paths ------------------------------------------
 
 def parameter_schemas() -> str:
-    """SQL: array of (pointer, node) for the schema of every parameter."""
+    """SQL: array of every parameter's place, name, location, schema pointer and schema."""
     return f"""transform({J.parameter_entries('paths')}, e -> named_struct(
+        'path', e.path, 'method', e.method, 'position', e.position,
+        'name', {J.str_value(J.field('e.param', 'name'))},
+        'location', {J.str_value(J.field('e.param', 'in'))},
         'pointer', concat(e.list_pointer, '/', e.position, '/schema'),
         'node', {J.field('e.param', 'schema')}))"""
 
@@ -158,13 +153,18 @@ def _with_bounds(nodes: str, seed: int) -> str:
     return f"transform(transform(transform({nodes}, n -> {given}), n -> {ranged}), n -> {final})"
 
 
-def _example() -> str:
-    """SQL over the node ``n`` and its finished children ``k``: the example, as a variant."""
+def _example(ranges: bool) -> str:
+    """SQL over the node ``n`` and its finished children ``k``: the example, as a variant.
+
+    With ``ranges``, an integer that may vary is given as a text that holds its bounds.
+    """
+    span = "WHEN n.lo < n.hi THEN parse_json(concat('\"\\\\u0000', n.lo, '..', n.hi, '\"'))" if ranges else ""
     enum, fmt = J.arr(J.field("n.node", "enum")), J.str_value(J.field("n.node", "format"))
     formats = " ".join(f"WHEN '{k}' THEN {J.text_literal(v)}" for k, v in J.FORMAT_EXAMPLES.items())
     defaults = " ".join(f"WHEN '{k}' THEN {J.text_literal(v)}" for k, v in J.DEFAULT_EXAMPLES.items())
     props = J.obj(J.field("n.node", "properties"))
     return f"""CASE WHEN n.own_error IS NOT NULL OR exists(k, c -> c.example IS NULL) THEN NULL
+        {span}
         WHEN n.type = 'string' THEN coalesce(try_element_at({enum}, 1),
              parse_json(CASE {fmt} {formats} ELSE {J.text_literal(J.DEFAULT_EXAMPLES['string'])} END))
         WHEN n.type = 'integer' THEN parse_json(CAST(n.int_example AS STRING))
@@ -186,7 +186,7 @@ def _new_node() -> str:
         ELSE map_concat({base}, map('example', ex)) END)"""
 
 
-def _finished(root: str, seed: int) -> str:
+def _finished(root: str, seed: int, ranges: bool) -> str:
     """SQL: pointer, the typed nodes with their examples, and the new schema of one root.
 
     The nodes are listed level by level. Read from the end, the children of a node are therefore
@@ -194,7 +194,7 @@ def _finished(root: str, seed: int) -> str:
     """
     start = f"""CAST(named_struct('waiting', array(), 'examples', array())
         AS struct<waiting:array<{BUILT_TYPE}>,examples:array<string>>)"""
-    built = _let(_example(), "ex", f"""named_struct(
+    built = _let(_example(ranges), "ex", f"""named_struct(
         'waiting', concat(slice(s.waiting, n.kids + 1, size(s.waiting)),
              array(named_struct('name', n.name, 'example', ex, 'new_node', {_new_node()}))),
         'examples', concat(s.examples, array(to_json(ex))))""")
@@ -207,11 +207,15 @@ def _finished(root: str, seed: int) -> str:
         'nodes', zip_with(nodes, reverse(f.examples), (n, x) -> {row}))"""))
 
 
-def with_results(docs: DataFrame, schemas: str, seed: int = SEED) -> DataFrame:
+def _usable(schemas: str) -> str:
+    return f"filter({schemas}, r -> size({J.obj('r.node')}) > 0)"
+
+
+def with_results(docs: DataFrame, schemas: str, seed: int = SEED, ranges: bool = False) -> DataFrame:
     """Adds ``results``: one finished element per non-empty schema object that the SQL expression
     ``schemas`` finds in a document (NULL for documents with a structural error)."""
     results = f"""CASE WHEN structural_error IS NULL THEN transform(
-        filter({schemas}, r -> size({J.obj('r.node')}) > 0), r -> {_finished('r', seed)}) END"""
+        {_usable(schemas)}, r -> {_finished('r', seed, ranges)}) END"""
     return staged(docs, docs.columns, results=F.expr(results))
 
 
@@ -220,6 +224,49 @@ def node_rows(results: DataFrame) -> DataFrame:
     return results.select("spec_id", F.inline(F.expr("flatten(results.nodes)")))
 
 
+def parameter_examples(results: DataFrame) -> DataFrame:
+    """The columns of ``results`` but the parsed ones, and ``examples``: one element per parameter
+    with its place, name, location, occurrence among equal ones, and example (JSON text).
+
+    Documents with an error are left out. ``results`` must come from ``parameter_schemas``.
+    """
+    keep = [c for c in results.columns
+            if c not in ("doc", "v", "paths", "structural_error", "results")]
+    same = " AND ".join(f"o.{c} <=> p.{c}" for c in ("path", "method", "name", "location"))
+    labelled = f"""zip_with({_usable(parameter_schemas())}, results, (r, f) -> named_struct('path', r.path,
+        'method', r.method, 'name', r.name, 'location', r.location, 'example', get(f.nodes, 0).example))"""
+    rows = staged(results.where(document_error().isNull()), keep, listed=F.expr(labelled))
+    return rows.select(*keep, F.expr(f"""transform(listed, (p, i) -> named_struct('path', p.path,
+        'method', p.method, 'name', p.name, 'location', p.location, 'occurrence',
+        CAST(size(filter(slice(listed, 1, i + 1), o -> {same})) AS BIGINT), 'example', p.example))""")
+        .alias("examples"))
+
+
+def example_changes(examples: DataFrame) -> DataFrame:
+    """Parameters whose example differs between consecutive uploads of one source_path.
+
+    ``examples`` comes from ``parameter_examples`` with ``ranges`` and holds source_path,
+    uploaded_at and spec_id. Uploads are ordered by ids alone. Each parameter then meets its
+    counterpart in one grouping, as the new side of its own upload and the old side of the next.
+    """
+    order = Window.partitionBy("source_path").orderBy("uploaded_at", "spec_id")
+    neighbours = examples.select("spec_id", F.lag("spec_id").over(order).alias("before"),
+                                 F.lead("spec_id").over(order).alias("after"))
+    sides = F.expr("""filter(array(
+        named_struct('new_spec_id', IF(before IS NULL, NULL, spec_id), 'old_spec_id', before, 'is_new', true),
+        named_struct('new_spec_id', after, 'old_spec_id', spec_id, 'is_new', false)),
+        s -> s.new_spec_id IS NOT NULL)""")
+    rows = (examples.select("source_path", "spec_id", F.inline("examples")).join(neighbours, "spec_id")
+            .select("source_path", F.inline(sides), "path", "method", "name", "location", "occurrence", "example"))
+    key = ["source_path", "old_spec_id", "new_spec_id", "path", "method", "name", "location", "occurrence"]
+    pairs = rows.groupBy(*key).agg(F.max(F.when(~F.col("is_new"), F.col("example"))).alias("old"),
+                                   F.max(F.when(F.col("is_new"), F.col("example"))).alias("new"))
+    changed = pairs.where(~F.expr(J.value_key("old")).eqNullSafe(F.expr(J.value_key("new"))))
+    # A text with bounds becomes the lower one of them.
+    one = [F.regexp_replace(c, r'"\\u0000(-?[0-9]+)\.\.-?[0-9]+"', "$1").alias(f"{c}_example") for c in ("old", "new")]
+    return changed.select(*key, *one)
+
+
 # ---- documents ---------------------------------------------------------------------------------
 
 def document_error() -> F.Column:

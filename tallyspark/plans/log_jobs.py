@@ -18,10 +18,11 @@ from pyspark.sql import types as T
 
 from tallyspark.functions import access_log as AL
 from tallyspark.operators import access_logs as A
+from tallyspark.operators import error_logs as E
 from tallyspark.session import apply_required_conf, checkpoint_root, scratch_path
 from tallyspark.sources import sinks
-from tallyspark.sources.tables import (ACCESS_LOG, KEYED_ACCESS_LOG, REJECTED_LINES,
-                                       log_lines, log_objects)
+from tallyspark.sources.tables import (ACCESS_LOG, ENTRY_ACCESS_LOG, ERROR_LOG, KEYED_ACCESS_LOG,
+                                       REJECTED_LINES, log_lines, log_objects)
 
 
 class BadEnvelopeError(RuntimeError):
@@ -271,6 +272,35 @@ def ingest_conservation(spark: SparkSession, root: str) -> DataFrame:
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["lines", *labels]])
 
 
+def reject_reasons_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return A.rejects_by_hour(parsed_stdout_lines(spark, root), log_objects(spark, root))
+
+
+def deduplicated_ingest(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Ingest each export entry once, though retried exports repeat it in later objects; returns
+    the table written to ``table_path`` (default: fresh)."""
+    apply_required_conf(spark)
+    table_path = table_path or scratch_path(spark, "access_log_entries")
+    parsed = A.parse_lines(stdout_lines(spark, root), with_id=True)
+    rows = (parsed.where(F.col("reason").isNull())
+            .select(*ENTRY_ACCESS_LOG.names)
+            .join(log_objects(spark, root).select("object_name", "created_at"), "object_name", "left"))
+    sinks.append_by_name(A.first_of_entries(rows), table_path, ENTRY_ACCESS_LOG)
+    return sinks.read_table(spark, table_path, ENTRY_ACCESS_LOG)
+
+
+def error_log_ingest(spark: SparkSession, root: str, table_path: str | None = None,
+                     rejects_path: str | None = None) -> DataFrame:
+    """Ingest the error logs under stderr/; returns the table written to ``table_path``."""
+    apply_required_conf(spark)
+    table_path = table_path or scratch_path(spark, "error_logs")
+    rejects_path = rejects_path or scratch_path(spark, "error_log_rejects")
+    parsed = E.parse_lines(A.select_lines(log_lines(spark, root), E.STDERR_PREFIX))
+    sinks.append_by_name(E.accepted_rows(parsed), table_path, ERROR_LOG)
+    sinks.append_by_name(A.rejected_rows(parsed), rejects_path, REJECTED_LINES)
+    return sinks.read_table(spark, table_path, ERROR_LOG)
+
+
 def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Payloads (exact strings) on two or more lines, with line and object counts."""
     return (union_log_files(spark, root)

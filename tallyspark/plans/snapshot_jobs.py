@@ -17,7 +17,7 @@ from tallyspark.operators import snapshots as S
 from tallyspark.session import apply_required_conf, checkpoint_root, scratch_path
 from tallyspark.sources import sinks
 from tallyspark.sources.tables import (ACCESS_LOG, EVENTS_TABLE, SNAPSHOT_HISTORY,
-                                       char_events, snapshot_history)
+                                       char_events, read_input, snapshot_history)
 
 RUN_PARTITION = "run_date"
 TICK_SECONDS = 300
@@ -224,6 +224,61 @@ def snapshot_deltas_of(history: DataFrame) -> DataFrame:
         (F.col("sum_digits") - F.lag("sum_digits").over(w)).alias("delta"))
 
 
+def snapshot_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return inconsistent_rows(read_input(spark, root, "feed_snapshots"), read_input(spark, root, "feed_events"))
+
+
+def totals_before(events: DataFrame, times: DataFrame) -> DataFrame:
+    """Per row of ``times`` (at, microseconds), the count and maximum of digits inserted before it.
+
+    Whole minutes are summed up in advance. Only the minute that ``at`` lies in is looked at in
+    detail, so the running totals are ordered over one small row per minute.
+    """
+    minute = 60_000_000
+    digits = (events.where(F.col("random_digit").isNotNull())
+              .groupBy(F.unix_micros("inserted_at").alias("t"))
+              .agg(F.count(F.lit(1)).alias("n"), F.max("random_digit").alias("m"))
+              .withColumn("minute", F.floor(F.col("t") / minute)))
+    asked = times.select("at").distinct().withColumn("minute", F.floor(F.col("at") / minute))
+    earlier = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    running = (digits.select("minute", "n", "m")
+               .unionByName(asked.select("minute"), allowMissingColumns=True)
+               .groupBy("minute").agg(F.sum("n").alias("n"), F.max("m").alias("m"))
+               .select("minute", F.sum("n").over(earlier).alias("n0"), F.max("m").over(earlier).alias("m0")))
+    within = (asked.join(digits, "minute").where(F.col("t") < F.col("at"))
+              .groupBy("at").agg(F.sum("n").alias("n1"), F.max("m").alias("m1")))
+    return (asked.join(running, "minute").join(within, "at", "left")
+            .select("at", (F.coalesce("n0", F.lit(0)) + F.coalesce("n1", F.lit(0))).alias("n"),
+                    F.greatest("m0", "m1").alias("m")))
+
+
+def inconsistent_rows(history: DataFrame, events: DataFrame) -> DataFrame:
+    """History rows whose count_all or max_digit no run at their stamp can have seen.
+
+    A stamp is a clock time rounded to the nearest minute, so a run saw at least the events up to
+    30 seconds before it and at most those less than 30 seconds after it. problem says whether
+    the row fits with both columns exchanged (swapped), misses events (partial), or neither.
+    """
+    stamp = F.unix_micros("current_timestamp")
+    sides = (history.select("current_timestamp").distinct().select("current_timestamp", F.inline(F.array(
+        F.struct(F.lit("least").alias("side"), (stamp - 29_999_999).alias("at")),
+        F.struct(F.lit("most").alias("side"), (stamp + 30_000_000).alias("at"))))))
+    limits = (sides.join(totals_before(events, sides), "at").groupBy("current_timestamp").agg(
+        *[F.max(F.when(F.col("side") == side, F.col(c))).alias(f"{side}_{name}")
+          for c, name in (("n", "count"), ("m", "max")) for side in ("least", "most")]))
+
+    def agrees(count: str, top: str) -> F.Column:
+        return F.expr(f"""coalesce({count} BETWEEN least_count AND most_count, false) AND coalesce(
+            CASE WHEN least_max IS NULL THEN {top} IS NULL OR {top} <= most_max
+                 ELSE {top} BETWEEN least_max AND most_max END, false)""")
+
+    problem = (F.when(agrees("max_digit", "count_all"), "swapped")
+               .when(F.col("count_all") < F.col("least_count"), "partial").otherwise("other"))
+    return (history.join(limits, "current_timestamp").where(~agrees("count_all", "max_digit"))
+            .select(*SNAPSHOT_HISTORY.names, "least_count", "most_count", "least_max", "most_max",
+                    problem.alias("problem")))
+
+
 # ---- backfill ----------------------------------------------------------------------------
 
 def backfill_history(events: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tallyspark.functions import spec_json as J
 from tallyspark.operators import specs as SP
 from tallyspark.session import apply_required_conf, checkpoint_root, scratch_path
 from tallyspark.sources import sinks
-from tallyspark.sources.tables import api_specs
+from tallyspark.sources.tables import api_specs, spec_revisions
 
 SPEC_OUTPUT = T.StructType([
     T.StructField("spec_id", T.LongType()),
@@ -166,9 +166,10 @@ def parameter_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_specs(spark: SparkSession, root: str) -> DataFrame:
-    """Uploads whose documents are the same JSON value (canonical variant text), grouped."""
+    """Uploads whose documents are the same JSON value, grouped."""
     docs = _run(spark, root).docs.where(F.col("v").isNotNull())
-    keyed = docs.select("spec_id", F.sha2(F.to_json("v"), 256).alias("value_key"))
+    keyed = docs.select("spec_id", F.to_json("v").alias("text")).select(
+        "spec_id", F.expr(J.value_key("text")).alias("value_key"))
     # Partial aggregation per value (a hot value never lands whole in one task), then the
     # small per-value result is joined back to the ids.
     groups = (keyed.groupBy("value_key")
@@ -177,6 +178,19 @@ def duplicate_specs(spark: SparkSession, root: str) -> DataFrame:
     return keyed.join(groups, "value_key").select("spec_id", "first_spec_id", "copies")
 
 
+def spec_example_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Parameters whose allowed examples changed between consecutive uploads of a document."""
+    apply_required_conf(spark)
+    return example_diff(spec_revisions(spark, root))
+
+
+def example_diff(specs: DataFrame) -> DataFrame:
+    """``SP.example_changes`` over documents; what the examples need is computed once and kept."""
+    checkpoint_root(specs.sparkSession)
+    results = SP.with_results(SP.documents(specs), SP.parameter_schemas(), ranges=True)
+    return SP.example_changes(SP.parameter_examples(results).checkpoint())
+
+
 def latest_specs(spark: SparkSession, root: str) -> DataFrame:
     """Latest upload per source path (ties: greatest spec_id); only ids are shuffled."""
     specs = api_specs(spark, root)

@@ -68,6 +68,23 @@ KEYED_ACCESS_LOG = T.StructType(
     [T.StructField("object_name", T.StringType()), T.StructField("line_no", T.LongType())]
     + list(ACCESS_LOG.fields))
 
+# Access-log rows that keep the id of their export entry.
+ENTRY_ACCESS_LOG = T.StructType(
+    list(KEYED_ACCESS_LOG.fields[:2]) + [T.StructField("insert_id", T.StringType())]
+    + list(ACCESS_LOG.fields))
+
+ERROR_LOG = T.StructType([
+    T.StructField("object_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("logged_at", T.TimestampType()),
+    T.StructField("level", T.StringType()),
+    T.StructField("pid", T.LongType()),
+    T.StructField("tid", T.LongType()),
+    T.StructField("connection", T.LongType()),
+    T.StructField("message", T.StringType()),
+    T.StructField("client", T.StringType()),
+])
+
 # Lines that the ingest does not accept.
 REJECTED_LINES = T.StructType([
     T.StructField("object_name", T.StringType()),
@@ -83,6 +100,9 @@ INPUT_SCHEMAS = {
     "log_objects": LOG_OBJECTS,
     "log_lines": LOG_LINES,
     "api_specs": API_SPECS,
+    "feed_events": T.StructType([f for f in CHAR_EVENTS.fields if f.name != "batch_id"]),
+    "feed_snapshots": SNAPSHOT_HISTORY,
+    "spec_revisions": API_SPECS,
 }
 
 
@@ -114,3 +134,7 @@ def log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def api_specs(spark: SparkSession, root: str) -> DataFrame:
     return read_input(spark, root, "api_specs")
+
+
+def spec_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return read_input(spark, root, "spec_revisions")
