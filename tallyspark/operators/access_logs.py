@@ -112,6 +112,13 @@ def accepted_rows(parsed: DataFrame, keyed: bool = False) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*cols)
 
 
+def outcomes(parsed: DataFrame) -> DataFrame:
+    """What both output tables need, for keeping: texts stay with rejected lines only."""
+    rejected = F.col("reason").isNotNull()
+    return parsed.select("object_name", "line_no", "problem", "reason", *ACCESS_LOG.names,
+                         *[F.when(rejected, F.col(c)).alias(c) for c in ("raw", "payload")])
+
+
 def rejected_rows(parsed: DataFrame) -> DataFrame:
     """Nonblank lines that are not accepted: object_name, line_no, raw, payload, reason."""
     return (parsed.where(F.col("reason").isNotNull())

@@ -21,7 +21,8 @@ from tallyspark.operators import access_logs as A
 from tallyspark.operators import error_logs as E
 from tallyspark.session import apply_required_conf, checkpoint_root, scratch_path
 from tallyspark.sources import sinks
-from tallyspark.sources.tables import (ACCESS_LOG, ENTRY_ACCESS_LOG, ERROR_LOG, KEYED_ACCESS_LOG,
+from tallyspark.sources.log_files import read_log_folder
+from tallyspark.sources.tables import (ACCESS_LOG, ENTRY_ACCESS_LOG, ERROR_LOG, FILE_ACCESS_LOG, KEYED_ACCESS_LOG,
                                        REJECTED_LINES, log_lines, log_objects)
 
 
@@ -46,9 +47,10 @@ def accepted_stdout_rows(spark: SparkSession, root: str, keyed: bool = False) ->
 # ---- the ingest --------------------------------------------------------------------------
 
 def ingest_lines(spark: SparkSession, lines: DataFrame, table_path: str, rejects_path: str,
-                 strict: bool = False, partition: tuple[str, str] | None = None) -> DataFrame:
+                 strict: bool = False, partition: tuple[str, str] | None = None,
+                 schema: T.StructType = ACCESS_LOG) -> None:
     """Parse ``lines``, append accepted rows to ``table_path`` in one write and the other
-    nonblank lines to ``rejects_path``; returns the accepted rows.
+    nonblank lines to ``rejects_path``. ``schema`` may add object_name and line_no to the rows.
 
     ``strict`` fails before anything is written when any envelope is bad. ``partition``
     ``(column, value)`` writes both outputs into that partition by dynamic overwrite instead
@@ -57,9 +59,9 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table_path: str, rejects
     apply_required_conf(spark)
     extra = [T.StructField(partition[0], T.StringType())] if partition else []
     parts = [partition[0]] if partition else []
-    sinks.ensure_table(spark, table_path, T.StructType(list(ACCESS_LOG.fields) + extra), parts)
+    sinks.ensure_table(spark, table_path, T.StructType(list(schema.fields) + extra), parts)
     sinks.ensure_table(spark, rejects_path, T.StructType(list(REJECTED_LINES.fields) + extra), parts)
-    parsed = A.parse_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = A.outcomes(A.parse_lines(lines)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if strict:
             bad = parsed.where(F.col("problem").isNotNull()).select("object_name", "line_no", "problem")
@@ -67,16 +69,15 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, table_path: str, rejects
                 first = bad.first()
                 raise BadEnvelopeError(
                     f"bad envelope ({first.problem}) at {first.object_name}:{first.line_no}")
-        accepted = A.accepted_rows(parsed)
+        accepted = A.accepted_rows(parsed, keyed=True).select(*schema.names)
         rejected = A.rejected_rows(parsed)
         if partition:
             col, value = partition
             sinks.replace_partitions(accepted.withColumn(col, F.lit(value)), table_path, [col])
             sinks.replace_partitions(rejected.withColumn(col, F.lit(value)), rejects_path, [col])
         else:
-            sinks.append_by_name(accepted, table_path, ACCESS_LOG)
+            sinks.append_by_name(accepted, table_path, schema)
             sinks.append_by_name(rejected, rejects_path, REJECTED_LINES)
-        return accepted
     finally:
         parsed.unpersist()
 
@@ -90,6 +91,15 @@ def access_log_ingest(spark: SparkSession, root: str, table_path: str | None = N
     return sinks.read_table(spark, table_path, ACCESS_LOG)
 
 
+def log_folder_ingest(spark: SparkSession, folder: str, table_path: str | None = None,
+                      rejects_path: str | None = None) -> DataFrame:
+    """Job B over a folder of raw log files; returns the table, whose rows name their file."""
+    table_path = table_path or scratch_path(spark, "access_logs_by_file")
+    rejects_path = rejects_path or scratch_path(spark, "access_log_rejects")
+    ingest_lines(spark, read_log_folder(spark, folder), table_path, rejects_path, schema=FILE_ACCESS_LOG)
+    return sinks.read_table(spark, table_path, FILE_ACCESS_LOG)
+
+
 def read_access_log(spark: SparkSession, table_path: str) -> DataFrame:
     return sinks.read_table(spark, table_path, ACCESS_LOG)
 

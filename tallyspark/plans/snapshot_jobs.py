@@ -43,7 +43,7 @@ def load_history(spark: SparkSession, rows: DataFrame, path: str) -> None:
 
 def history_partitions(spark: SparkSession, path: str) -> list[str]:
     """The column that an existing history table is partitioned by, if it is."""
-    return [RUN_PARTITION] if RUN_PARTITION in spark.read.parquet(path).columns else []
+    return [RUN_PARTITION] if RUN_PARTITION in sinks.stored(spark, path).columns else []
 
 
 def append_snapshot(spark: SparkSession, history_path: str, snapshot: DataFrame) -> None:
@@ -64,6 +64,8 @@ def upsert_snapshot_tick(spark: SparkSession, history_path: str, snapshot: DataF
     can lose them from the table; the complete replacement then lies in the shared scratch
     folder, as ``history-upsert-*``.
     """
+    if isinstance(history_path, sinks.NamedTable):
+        raise ValueError("a tick upsert takes the history's folder, not its name")
     ensure_history(spark, history_path)
     checkpoint_root(spark)
     fresh = sinks.conform(snapshot, SNAPSHOT_HISTORY).checkpoint()

@@ -1,4 +1,5 @@
-"""Path-based Parquet tables: create when absent, append by column name, replace partitions.
+"""Parquet tables, given by folder or by name: create when absent, append by column name, replace
+partitions.
 
 A table is a folder of Parquet files. Writes go through Spark's file commit protocol, so a
 failed append leaves the table as it was. Partition replacement uses dynamic partition
@@ -11,13 +12,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+class NamedTable(str):
+    """The name of a catalog table, such as ``NamedTable("logs.access")``.
+
+    The functions below and the jobs that use them take it in place of a folder path.
+    """
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable table (possibly with zero rows)."""
+    if isinstance(path, NamedTable):
+        return spark.catalog.tableExists(path)
     try:
         spark.read.format("parquet").load(path).schema
         return True
@@ -42,13 +52,27 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
     writer = spark.createDataFrame([], schema).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _save(writer, path)
     return True
 
 
+def _save(writer: DataFrameWriter, path: str) -> None:
+    """Write to a named table (Spark matches its columns by name) or to a folder."""
+    if isinstance(path, NamedTable):
+        writer.format("parquet").saveAsTable(path)
+    else:
+        writer.parquet(path)
+
+
+def stored(spark: SparkSession, path: str) -> DataFrame:
+    """The table as it is stored, partition columns included."""
+    return spark.read.table(path) if isinstance(path, NamedTable) else spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a table with its declared schema; hidden partition columns are dropped."""
-    return spark.read.schema(schema).format("parquet").load(path).select(
+    rows = stored(spark, path) if isinstance(path, NamedTable) else spark.read.schema(schema).parquet(path)
+    return rows.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -70,7 +94,7 @@ def append_by_name(df: DataFrame, path: str, schema: T.StructType,
     writer = out.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    _save(writer, path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:

@@ -68,6 +68,9 @@ KEYED_ACCESS_LOG = T.StructType(
     [T.StructField("object_name", T.StringType()), T.StructField("line_no", T.LongType())]
     + list(ACCESS_LOG.fields))
 
+# Access-log rows that name the file they come from.
+FILE_ACCESS_LOG = T.StructType([T.StructField("object_name", T.StringType())] + list(ACCESS_LOG.fields))
+
 # Access-log rows that keep the id of their export entry.
 ENTRY_ACCESS_LOG = T.StructType(
     list(KEYED_ACCESS_LOG.fields[:2]) + [T.StructField("insert_id", T.StringType())]

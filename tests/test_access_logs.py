@@ -208,7 +208,8 @@ def test_conservation(spark, data_dir):
 def test_ingest_twice_doubles_and_strict_mode(spark, data_dir, scratch):
     lines = LJ.stdout_lines(spark, f"{data_dir}/sf0.001")
     table, rejects = f"{scratch}/t", f"{scratch}/r"
-    first = LJ.ingest_lines(spark, lines, table, rejects).count()
+    LJ.ingest_lines(spark, lines, table, rejects)
+    first = LJ.read_access_log(spark, table).count()
     LJ.ingest_lines(spark, lines, table, rejects)
     assert LJ.read_access_log(spark, table).count() == 2 * first
     with pytest.raises(LJ.BadEnvelopeError):
