@@ -8,8 +8,8 @@ approximation), and a linear support vector machine separates words there.
 It learns from the sentences of labelled documents. A sentence has its document's label, but
 only some of its words make it toxic. So each word is an example of both labels, weighted by
 the toxic and the other documents that have it; only words that speak for one label end up far
-from the border. A document's score comes from how strong its toxic words are altogether, and
-how dense.
+from the border. A document's score comes from how many words it has beyond several distances
+from the border, and how dense they are: one clear insult counts, and so do several weaker ones.
 """
 
 from __future__ import annotations
@@ -37,10 +37,12 @@ DECAY = 0.6
 LONGEST_WORD = 40
 WORDS_AT_ONCE = 4_096
 # Words that tell labels apart, and the most common words.
-LANDMARKS = (112, 80)
+LANDMARKS = (200, 80)
 SAMPLE_PER_LABEL = 1_000
 # How much all clean examples weigh against all toxic ones; common words then count as clean.
-CLEAN_WEIGHT = 3.0
+CLEAN_WEIGHT = 2.0
+# Distances from the border, toxic side positive, beyond which words of a document are summed up.
+LEVELS = np.array([-0.7, -0.3, 0.1, 0.5])
 THRESHOLD = 0.7
 # Places of a subsequence's letters after its first one, and the weight of its gaps.
 SHAPES = [(shape, DECAY ** (shape[-1] - 3))
@@ -116,7 +118,7 @@ class Landmarks:
         return out / norms(words)[:, None]
 
 
-def fit_svm(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, penalty: float = 1e-4,
+def fit_svm(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, penalty: float = 1e-7,
             steps: int = 12) -> np.ndarray:
     """A linear SVM with squared hinge loss by Newton steps; the last weight is the offset.
 
@@ -146,17 +148,16 @@ class ToxicityModel:
     curve: np.ndarray
 
     def word_hits(self, words: list[str]) -> np.ndarray:
-        """How far each word is on the toxic side."""
+        """How far each word lies beyond each of ``LEVELS``, at most 1."""
         margin = np.zeros(len(words))
         for places, features, weight in subsequences(words):
             margin[places] += weight * self.table[features].sum(axis=1)
-        return np.clip(margin / norms(words) + self.offset, 0, 1)[:, None]
+        return np.clip((margin / norms(words) + self.offset)[:, None] - LEVELS, 0, 1)
 
     def features(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Per document: strength of its hits, strength per word, and an offset."""
-        hits = sums[:, 0]
-        return np.column_stack((np.log1p(hits), np.log1p(100 * hits / np.maximum(counts, 20)),
-                                np.ones(len(sums))))
+        share = sums / np.maximum(counts, 20)[:, None]
+        return np.column_stack((np.log1p(sums), np.log1p(100 * share), np.ones(len(sums))))
 
     def scores(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.features(sums, counts) @ self.curve, -30, 30)))
@@ -172,10 +173,18 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray, steps: int =
     return w
 
 
+def telling_words(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """How surely each word is more frequent in toxic documents (log-likelihood ratio), else 0."""
+    share = toxic.sum() / (toxic.sum() + clean.sum())
+    expected = (toxic + clean) * share
+    ratio = (toxic * np.log(np.maximum(toxic, 1e-9) / expected)
+             + clean * np.log(np.maximum(clean, 1e-9) / (toxic + clean - expected)))
+    return np.where(toxic > expected, ratio, 0.0)
+
+
 def fit_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, float]:
     """Subsequence weights and offset, from the toxic and clean documents that have each word."""
-    ratio = clean.sum() / max(toxic.sum(), 1.0)
-    telling = np.argsort(-toxic * np.log((toxic + 0.5) / (clean + 0.5) * ratio), kind="stable")
+    telling = np.argsort(-telling_words(toxic, clean), kind="stable")
     common = np.argsort(-(toxic + clean), kind="stable")
     chosen = dict.fromkeys([*telling[:LANDMARKS[0]].tolist(), *common[:LANDMARKS[1]].tolist()])
     landmarks = Landmarks([words[i] for i in chosen])
@@ -230,23 +239,24 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
     rows = (sample.mapInPandas(count, "word string, toxic bigint, clean bigint").groupBy("word")
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toPandas()
             .sort_values("word"))
+    unfitted = np.zeros(2 * len(LEVELS) + 1)
     if not rows["toxic"].sum() or not rows["clean"].sum():
-        return ToxicityModel(np.zeros(LETTERS ** 4, np.float32), 0.0, np.zeros(3))
+        return ToxicityModel(np.zeros(LETTERS ** 4, np.float32), 0.0, unfitted)
     model = ToxicityModel(*fit_machine(rows["word"].tolist(), rows["toxic"].to_numpy(float),
-                                       rows["clean"].to_numpy(float)), np.zeros(3))
+                                       rows["clean"].to_numpy(float)), unfitted)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = WordTable(sent.value.word_hits)
         for batch in batches:
             sums, counts = document_hits(sent.value, table, batch["text"].tolist())
-            yield pd.DataFrame({"toxic": batch["toxic"], "hits": sums[:, 0], "words": counts})
+            yield pd.DataFrame({"toxic": batch["toxic"], "hits": list(sums), "words": counts})
 
-    seen = sample.mapInPandas(hits, "toxic int, hits double, words bigint").toPandas()
+    seen = sample.mapInPandas(hits, "toxic int, hits array<double>, words bigint").toPandas()
     # The sample holds the labels in equal parts; weights restore their real shares.
     weight = np.where(seen["toxic"] == 1, sizes[1] / (seen["toxic"] == 1).sum(),
                       sizes[0] / (seen["toxic"] == 0).sum())
-    model.curve = fit_logistic(model.features(seen[["hits"]].to_numpy(), seen["words"].to_numpy()),
+    model.curve = fit_logistic(model.features(np.stack(seen["hits"]), seen["words"].to_numpy()),
                                seen["toxic"].to_numpy(float), weight / weight.mean())
     return model
 
