@@ -45,11 +45,12 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.length("line") > 0)
 
 
-def envelopes(lines: DataFrame, with_id: bool = False) -> DataFrame:
+def envelopes(lines: DataFrame, with_id: bool = False, with_blank: bool = False) -> DataFrame:
     """Nonblank lines with raw text, payload and envelope problem (NULL when good), and on request
-    the envelope's ``insert_id`` (NULL unless it is a JSON string)."""
+    the envelope's ``insert_id`` (NULL unless it is a JSON string). ``with_blank`` keeps blank
+    lines too; no other line has an empty raw text."""
     keys = ["object_name", "line_no"]
-    decoded = staged(drop_blank_lines(lines), keys, text=AL.decoded_text("line"))
+    decoded = staged(lines if with_blank else drop_blank_lines(lines), keys, text=AL.decoded_text("line"))
     wrapped = staged(decoded, keys + ["text"], wrapped=AL.envelope_array("text"))
     verdict = AL.envelope_verdict("text", "wrapped")
     if with_id:
@@ -79,15 +80,15 @@ def extract_fields(payloads: DataFrame) -> DataFrame:
                         *[F.col("groups")[i].alias(n) for i, n in enumerate(AL.FIELD_NAMES)])
 
 
-def parse_lines(lines: DataFrame, with_id: bool = False) -> DataFrame:
-    """Classify every nonblank line.
+def parse_lines(lines: DataFrame, with_id: bool = False, with_blank: bool = False) -> DataFrame:
+    """Classify every nonblank line, and on request keep blank ones (their raw text is empty).
 
     Columns: object_name, line_no, raw (strict UTF-8 text), payload, problem, matched, the
     11 captured texts, status, body_bytes_sent, epoch, time_local and reason (NULL when the
     line is accepted; otherwise bad_envelope, no_match, bad_status, bad_bytes or bad_time). On
     request also ``insert_id``, the id of the export entry.
     """
-    fields = extract_fields(envelopes(lines, with_id))
+    fields = extract_fields(envelopes(lines, with_id, with_blank))
     keep = fields.columns
     split = staged(fields, keep,
                      status=AL.parse_integer("status_text"),

@@ -22,6 +22,7 @@ from tallyspark.operators import error_logs as E
 from tallyspark.session import apply_required_conf, checkpoint_root, scratch_path
 from tallyspark.sources import sinks
 from tallyspark.sources.log_files import read_log_folder
+from tallyspark.sources.published import DAY, PublishedTable, day_number, live_days, read_days, replace_days
 from tallyspark.sources.tables import (ACCESS_LOG, ENTRY_ACCESS_LOG, ERROR_LOG, FILE_ACCESS_LOG, KEYED_ACCESS_LOG,
                                        REJECTED_LINES, log_lines, log_objects)
 
@@ -154,43 +155,38 @@ def incremental_ingest(spark: SparkSession, objects: DataFrame, lines: DataFrame
 
 # ---- keyed merge ---------------------------------------------------------------------------
 
-MERGE_BUCKETS = 64
-BUCKET_COLUMN = "key_bucket"
+def keyed_access_log(view: str, folder: str) -> PublishedTable:
+    """An access-log table keyed by object_name and line_no: its view, and where its files go."""
+    return PublishedTable(view, folder, KEYED_ACCESS_LOG)
 
 
-def _bucket(col: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(buckets))
+def merge_access_logs(spark: SparkSession, target: PublishedTable, rows: DataFrame,
+                      objects: DataFrame) -> None:
+    """Upsert keyed rows ``(object_name, line_no, 11 columns)`` into the target, in one step.
 
-
-def merge_access_logs(spark: SparkSession, target_path: str, rows: DataFrame,
-                      buckets: int = MERGE_BUCKETS) -> None:
-    """Upsert keyed rows ``(object_name, line_no, 11 columns)`` into the target.
-
-    The target is partitioned by a hash bucket of object_name. Only buckets the new rows
-    touch are rewritten: their existing rows minus the incoming keys, plus the incoming rows,
-    written by one dynamic partition overwrite. A stop while that job commits can lose buckets,
-    so repeat the merge from the source lines then; merging the same rows again changes nothing.
+    A key that is present gets the new values, a new key is added, and nothing is deleted. The
+    table is stored by the day on which a row's object was created, as the listing ``objects``
+    says, and only days that the new rows touch are written again. Objects are written once, so
+    an object's day does not change. Rows of unlisted objects share one day.
     """
     apply_required_conf(spark)
     checkpoint_root(spark)
-    stored = T.StructType(list(KEYED_ACCESS_LOG.fields)
-                          + [T.StructField(BUCKET_COLUMN, T.IntegerType())])
-    sinks.ensure_table(spark, target_path, stored, partition_by=[BUCKET_COLUMN])
-    incoming = (sinks.conform(rows, KEYED_ACCESS_LOG)
-                .withColumn(BUCKET_COLUMN, _bucket("object_name", buckets).cast("int")))
-    touched = incoming.select(BUCKET_COLUMN).distinct()
-    existing = (spark.read.schema(stored).parquet(target_path)
-                .join(touched, BUCKET_COLUMN, "left_semi")
-                .join(incoming.select("object_name", "line_no"), ["object_name", "line_no"],
-                      "left_anti"))
-    merged = existing.select(*incoming.columns).unionByName(incoming)
-    # Cut the lineage to the target's files before overwriting them.
-    merged = merged.checkpoint()
-    sinks.replace_partitions(merged, target_path, [BUCKET_COLUMN])
-
-
-def read_keyed_access_log(spark: SparkSession, target_path: str) -> DataFrame:
-    return sinks.read_table(spark, target_path, KEYED_ACCESS_LOG)
+    created = objects.select("object_name", day_number("created_at").alias(DAY))
+    incoming = (sinks.conform(rows, KEYED_ACCESS_LOG).join(created, "object_name", "left")
+                .withColumn(DAY, F.coalesce(DAY, F.lit(0))).checkpoint())
+    touched = [r[0] for r in incoming.select(DAY).distinct().collect()]
+    known = [day for day in touched if day in live_days(spark, target)]
+    merged = incoming
+    if known:
+        keys = ["object_name", "line_no"]
+        kept = (read_days(spark, target, known).join(incoming.select(*keys), keys, "left_anti")
+                .join(created, "object_name", "left").withColumn(DAY, F.coalesce(DAY, F.lit(0))))
+        merged = incoming.unionByName(kept)
+    replace_days(spark, target, merged, F.col(DAY), touched)
+
+
+def read_keyed_access_log(spark: SparkSession, target: PublishedTable) -> DataFrame:
+    return read_days(spark, target)
 
 
 # ---- per-step views of the parse -------------------------------------------------------------
@@ -266,12 +262,10 @@ def rejected_lines(spark: SparkSession, root: str) -> DataFrame:
 def ingest_conservation(spark: SparkSession, root: str) -> DataFrame:
     """Per stdout/ object: every line counted once as blank, accepted or a reject reason."""
     apply_required_conf(spark)
-    lines = stdout_lines(spark, root)
-    blank = (lines.where(F.length("line") == 0)
-             .select("object_name", F.lit("blank").alias("outcome")))
-    outcomes = (A.parse_lines(lines)
-                .select("object_name", F.coalesce("reason", F.lit("accepted")).alias("outcome"))
-                .unionByName(blank))
+    outcome = (F.when(F.col("raw") == "", "blank")
+               .otherwise(F.coalesce("reason", F.lit("accepted"))))
+    outcomes = (A.parse_lines(stdout_lines(spark, root), with_blank=True)
+                .select("object_name", outcome.alias("outcome")))
     labels = ["blank", "accepted", *AL.REJECT_REASONS]
     counts = outcomes.groupBy("object_name").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -16,6 +16,7 @@ from tallyspark.functions.snapshot import as_of_literal, minute_stamp, upper_cha
 from tallyspark.operators import snapshots as S
 from tallyspark.session import apply_required_conf, checkpoint_root, scratch_path
 from tallyspark.sources import sinks
+from tallyspark.sources.published import PublishedTable, day_number, read_days, replace_days
 from tallyspark.sources.tables import (ACCESS_LOG, EVENTS_TABLE, SNAPSHOT_HISTORY,
                                        char_events, read_input, snapshot_history)
 
@@ -96,6 +97,31 @@ def upsert_snapshot_tick(spark: SparkSession, history_path: str, snapshot: DataF
         merged.write.mode("overwrite").parquet(history_path)
 
 
+def published_history(view: str, folder: str) -> PublishedTable:
+    """A history table that readers see through ``view``, so that a tick is replaced in one step."""
+    return PublishedTable(view, folder, SNAPSHOT_HISTORY)
+
+
+def replace_tick(spark: SparkSession, history: PublishedTable, snapshot: DataFrame,
+                 stamp: dt.datetime) -> None:
+    """Replace the rows of one stamp by ``snapshot``, in one step; an empty one removes them.
+
+    Only the stamp's day is written again, and the rows of its other stamps stay as they are.
+    """
+    apply_required_conf(spark)
+    at = F.lit(stamp).cast("timestamp")
+    fresh = sinks.conform(snapshot, SNAPSHOT_HISTORY).withColumn("current_timestamp", at)
+    day = int(stamp.timestamp()) // 86_400
+    others = read_days(spark, history, [day]).where(~F.col("current_timestamp").eqNullSafe(at))
+    replace_days(spark, history, others.unionByName(fresh), day_number("current_timestamp"), [day])
+
+
+def load_published_history(spark: SparkSession, history: PublishedTable, rows: DataFrame) -> None:
+    """Store existing history rows; days that ``rows`` has are replaced."""
+    day = day_number("current_timestamp")
+    replace_days(spark, history, rows, day, [r[0] for r in rows.select(day).distinct().collect()])
+
+
 def run_character_snapshot(spark: SparkSession, events: DataFrame, history_path: str,
                            as_of: dt.datetime | None = None, rounding: str = "nearest") -> DataFrame:
     """Compute the snapshot once (checkpointed), append it to the history and return it.
@@ -290,14 +316,17 @@ def backfill_history(events: DataFrame) -> DataFrame:
     character is expanded over the ticks from its first one to the last (the output grid,
     generated per character, not by a join); running sums come from a window per character
     over those tick rows, and the table-wide running count and maximum from a window over
-    the per-tick totals (one row per tick), joined back on the tick.
+    the per-tick totals (one row per tick), joined back on the tick. The pre-aggregated rows
+    are checkpointed, so the events are read once.
     """
+    checkpoint_root(events.sparkSession)
     step = TICK_SECONDS * 1_000_000
     tick = F.timestamp_seconds(F.ceil(F.unix_micros("inserted_at") / step) * TICK_SECONDS)
     per_tick_char = (events.groupBy(tick.alias("tick"),
                                     upper_character("random_character").alias("character"))
                      .agg(F.sum("random_digit").alias("s"), F.count("random_digit").alias("n"),
-                          F.max("random_digit").alias("m")))
+                          F.max("random_digit").alias("m"))
+                     .checkpoint())
     last_tick = per_tick_char.agg(F.max("tick")).scalar()
     firsts = per_tick_char.groupBy("character").agg(F.min("tick").alias("first_tick"))
     grid = firsts.select(
@@ -313,7 +342,8 @@ def backfill_history(events: DataFrame) -> DataFrame:
     tick_totals = totals.select("tick", F.sum("n").over(by_tick).alias("count_all"),
                                 F.max("m").over(by_tick).alias("max_digit"))
     # Ticks with no new rows carry the previous totals forward.
-    ticks = grid.select("tick").distinct()
+    ticks = per_tick_char.agg(F.min("tick").alias("lo"), F.max("tick").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 5 MINUTES"))).alias("tick"))
     carried = (ticks.join(tick_totals, "tick", "left")
                .select("tick",
                        F.last("count_all", ignorenulls=True).over(by_tick).alias("count_all"),
