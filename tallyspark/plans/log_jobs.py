@@ -175,7 +175,7 @@ def merge_access_logs(spark: SparkSession, target: PublishedTable, rows: DataFra
     incoming = (sinks.conform(rows, KEYED_ACCESS_LOG).join(created, "object_name", "left")
                 .withColumn(DAY, F.coalesce(DAY, F.lit(0))).checkpoint())
     touched = [r[0] for r in incoming.select(DAY).distinct().collect()]
-    known = [day for day in touched if day in live_days(spark, target)]
+    known = sorted(live_days(spark, target).keys() & set(touched))
     merged = incoming
     if known:
         keys = ["object_name", "line_no"]
