@@ -48,9 +48,9 @@ def fingerprint(text: str, words: int) -> int:
     return int(bits.view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """``doc_id`` and the ``fingerprint`` (bigint) of each whole text."""
-    return add_from_text(docs, [F.col("doc_id").cast("long")], "fingerprint bigint",
+def fingerprints(docs: DataFrame, words: int = 3, *keep: Column) -> DataFrame:
+    """``doc_id``, the columns ``keep`` and the ``fingerprint`` (bigint) of each whole text."""
+    return add_from_text(docs, [F.col("doc_id").cast("long"), *keep], "fingerprint bigint",
                          lambda: lambda texts: [(fingerprint(t, words),) for t in texts])
 
 
@@ -133,6 +133,13 @@ def spanning_links(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.nd
     return (np.concatenate(a), np.concatenate(b)) if a else (none, none)
 
 
+def with_components(classes: DataFrame, max_bits: int) -> DataFrame:
+    """``classes`` and the ``component`` of each fingerprint, null for one without any link."""
+    groups = connected_components(links(classes.select("fingerprint"), max_bits))
+    return classes.join(groups.select(F.col("node").alias("fingerprint"), "component"),
+                        "fingerprint", "left")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
     """The near-duplicate group of each document.
 
@@ -144,9 +151,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
     prints = saved(fingerprints(docs, words), "fingerprints")
     classes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")),
                     "fingerprint-classes")
-    groups = connected_components(links(classes.select("fingerprint"), max_bits))
-    joined = classes.join(groups.select(F.col("node").alias("fingerprint"), "component"),
-                          "fingerprint", "left")
+    joined = with_components(classes, max_bits)
     linked = joined.where("component is not null")
     smallest = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
     # Most classes have no link and keep their own smallest id.
@@ -159,12 +164,23 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataF
 
 
 def keep_first_of_groups(docs: DataFrame, words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+    """``docs`` with one row of each near-duplicate group, the one with the smallest id.
 
-    All columns stay. Of rows that share that id one stays. A group of rows without an id keeps
-    one row too.
+    All columns stay. Rows without an id come last in their group. Rows of a group that share
+    the smallest id are told apart by a hash of their text, and of equal ones any one stays.
     """
-    first = near_duplicates(docs, words, max_bits).select("component_id").distinct()
-    kept = docs.join(first, F.col("doc_id").cast("long").eqNullSafe(F.col("component_id")),
-                     "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    text_hash = F.xxhash64("text")
+    prints = saved(fingerprints(docs, words, text_hash.alias("row")), "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
+    classes = saved(prints.groupBy("fingerprint").agg(F.min(place).alias("first")),
+                    "fingerprint-classes")
+    joined = with_components(classes, max_bits)
+    first = (joined.where("component is not null").groupBy("component")
+             .agg(F.min("first").alias("first")).select("first")
+             .unionByName(joined.where("component is null").select("first"))
+             .select(F.col("first.doc_id").alias("first_id"), F.col("first.row").alias("first_row")))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("it"),
+                       F.col("doc_id").cast("long").alias("id"), text_hash.alias("row"))
+    kept = rows.join(first, rows["id"].eqNullSafe(first["first_id"])
+                     & (rows["row"] == first["first_row"]), "left_semi")
+    return kept.dropDuplicates(["id", "row"]).select("it.*")

@@ -93,6 +93,15 @@ def test_simhash_groups_equal_brute_force(spark, odd, nothing):
     assert kept.columns == odd.columns and 0 < kept.count() < odd.count()
 
 
+def test_each_group_keeps_a_row_when_ids_are_missing_or_repeated(spark):
+    rnd = random.Random(8)
+    a, b, c, d, e = (" ".join(f"w{rnd.randint(0, 10**6)}" for _ in range(80)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (9, d), (None, e), (3, e), (4, e)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in simhash.keep_first_of_groups(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, a), (None, b), (7, c), (7, d), (3, e)], key=str)
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, i) for i in range(101, 120)] + [(7, 7), (200, 200), (None, 3)]
     got = {r.node: r.component for r in components.connected_components(
