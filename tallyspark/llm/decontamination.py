@@ -33,8 +33,8 @@ EPSILON = 1e-9
 #: ASCII punctuation counts as white space, so quoting or reformatting does not hide a leak.
 PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 # Ids travel as text, as nulls would turn whole batches of numbers into inexact ones.
-SCHEMA = ("doc_id string, item_id string, score double, question_overlap double, "
-          "answer_overlap double, first_word bigint")
+SCHEMA = ("doc_id string, row bigint, item_id string, score double, "
+          "question_overlap double, answer_overlap double, first_word bigint")
 
 
 def passage_words(text: str) -> list[bytes]:
@@ -235,13 +235,21 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
     texts are searched. Null and blank texts leak nothing; a null text or a text of one word as
     an item is never found. An item repeated under several ids is reported under each; repeated
     document rows are reported again.
+    """
+    return leaks_by_row(docs, items, min_score, min_overlap).drop("row")
+
+
+def leaks_by_row(docs: DataFrame, items: DataFrame, min_score: float,
+                 min_overlap: float) -> DataFrame:
+    """What ``find_leaks`` returns, and as ``row`` the hash of the text that holds the item.
 
     The index is sent to the tasks in blocks of about ``INDEX_CHARS`` characters of items, and
     each block takes one pass over the documents.
     """
     spark = docs.sparkSession
     bounded_batches(spark)
-    texts = docs.select(F.col("doc_id").cast("string"), "text").where("text is not null")
+    texts = docs.select(F.col("doc_id").cast("string"), F.xxhash64("text").alias("row"),
+                        "text").where("text is not null")
     found = [texts.mapInPandas(searcher(spark.sparkContext.broadcast(index), min_score,
                                         min_overlap), SCHEMA) for index in item_blocks(items)]
     result = functools.reduce(DataFrame.unionByName, found, spark.createDataFrame([], SCHEMA))
@@ -251,7 +259,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
 def searcher(sent, min_score: float, min_overlap: float):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(doc_id, *leak) for doc_id, text in zip(batch["doc_id"], batch["text"])
+            rows = [(doc_id, row, *leak)
+                    for doc_id, row, text in zip(batch["doc_id"], batch["row"], batch["text"])
                     for leak in sent.value.leaks(text, min_score, min_overlap)]
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in SCHEMA.split(", ")])
     return search
@@ -259,11 +268,12 @@ def searcher(sent, min_score: float, min_overlap: float):
 
 def without_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
                   min_overlap: float = MIN_OVERLAP) -> DataFrame:
-    """``docs`` without the documents that contain a test item; all columns stay.
+    """``docs`` without the rows that contain a test item; all columns stay.
 
-    A document goes if any row with its id contains an item. Rows with a null id stay, as
-    nothing can name them.
+    Rows are told apart by their id, null or not, and a hash of their text, so clean rows that
+    share an id with a leaking one stay.
     """
-    leaked = find_leaks(docs, items, min_score, min_overlap).select("doc_id").distinct()
-    return docs.join(leaked.withColumnRenamed("doc_id", "leaked_id"),
-                     F.col("doc_id").cast("long") == F.col("leaked_id"), "left_anti")
+    leaked = leaks_by_row(docs, items, min_score, min_overlap).select(
+        F.col("doc_id").alias("leaked_id"), F.col("row").alias("leaked_row")).distinct()
+    return docs.join(leaked, F.col("doc_id").cast("long").eqNullSafe(F.col("leaked_id"))
+                     & (F.xxhash64("text") == F.col("leaked_row")), "left_anti")

@@ -287,3 +287,15 @@ def test_leaks_are_found_and_clean_texts_kept(spark, odd, nothing):
     assert decontamination.without_leaks(odd, items).count() == odd.count()
     assert decontamination.find_leaks(docs, items.limit(0)).count() == 0
     assert decontamination.find_leaks(nothing, items).count() == 0
+
+
+def test_exactly_the_leaking_rows_go_when_ids_are_missing_or_repeated(spark):
+    rnd = random.Random(6)
+    text = lambda n: " ".join("".join(rnd.choices("abcdefgh", k=4)) for _ in range(n))
+    item = f"{text(30)}. {text(6)}."
+    clean = [(None, text(90)), (1, text(90)), (2, text(90)), (None, None), (1, None)]
+    leaking = [(None, f"{text(40)} {item} {text(40)}"), (1, f"{item} {text(20)}")]
+    docs = spark.createDataFrame(clean + leaking, "doc_id bigint, text string")
+    items = spark.createDataFrame([(5, item)], "item_id bigint, text string")
+    kept = [tuple(r) for r in decontamination.without_leaks(docs, items).collect()]
+    assert sorted(kept, key=str) == sorted(clean, key=str)
