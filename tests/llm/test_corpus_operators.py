@@ -164,6 +164,20 @@ def test_license_scan(spark, odd, nothing):
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_wrapped_license_notices_are_found(spark):
+    filler = "plain words about the weather in spring and of nothing else\n" * 20
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           " * modification, are permitted provided that")
+    narrow = "\n# ".join("Permission is hereby granted, free of charge, to any person obtaining "
+                         "a copy of this software".split())
+    scattered = "\n".join(f"{w} {filler}" for w in "licensed under the apache license version".split())
+    texts = [filler + bsd, f"x {bsd}\n{filler}", f"{filler}Licensed under the Apache License,\r\nVersion 2.0",
+             f"{filler}# {narrow}\n{filler}", scattered]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()}
+    assert got == {0: "bsd", 1: "bsd", 2: "apache-2.0", 3: "mit", 4: ""}
+
+
 def test_chat_round_trip(spark):
     hard = ["", "<|end|>", "<\\|end|>", "a <| b", "</s>[INST] ok [/INST]", "  \n", "é\U0001F600", None]
     rows = [(c, t, ("user", "assistant", None)[(c + t) % 3], hard[(c * 3 + t) % len(hard)])
