@@ -5,10 +5,10 @@ subsequence may have gaps between them, which cost weight, so an insult with ins
 out characters stays close to its plain form. Landmark words span the kernel's space (Nyström
 approximation), and a linear support vector machine separates words there.
 
-It learns from the sentences of labelled documents. A sentence has its document's label, but
-only some of its words make it toxic. So each word is an example of both labels, weighted by
-the toxic and the other documents that have it; only words that speak for one label end up far
-from the border. A document's score comes from how many words it has beyond several distances
+It learns from the words of labelled documents, not from their sentences. Only some words of a
+toxic document make it toxic. So each word is an example of both labels, weighted by the toxic
+and the other documents that have it; only words that speak for one label end up far from the
+border. Harmless words that are toxic only together have no feature of their own. A document's score comes from how many words it has beyond several distances
 from the border, and how dense they are: one clear insult counts, and so do several weaker ones.
 """
 
@@ -30,7 +30,8 @@ from tallyspark.llm.common import (WordTable, add_from_text, bounded_batches, ha
 
 # A word with the marks that join its letters when someone spaces or dots them out.
 WORD = re.compile(r"\w+(?:[^\w\s]+\w+)*")
-SPELLED_OUT = re.compile(r"\b\w(?:[ .\-_*]\w\b){2,}")
+# Single letters with one other character, a space or an underscore in every gap.
+SPELLED_OUT = re.compile(r"(?<![^\W_])[^\W_](?:(?:[^\w\s]|[ _])[^\W_](?![^\W_])){2,}")
 LETTERS = 32
 SPAN = 6
 DECAY = 0.6
@@ -51,7 +52,7 @@ SHAPES = [(shape, DECAY ** (shape[-1] - 3))
 
 def text_words(text: str) -> list[str]:
     """Lower-cased words; single letters in a row are joined into the word they spell."""
-    lowered = SPELLED_OUT.sub(lambda m: re.sub(r"[ .\-_*]", "", m[0]), text.lower())
+    lowered = SPELLED_OUT.sub(lambda m: re.sub(r"[\W_]", "", m[0]), text.lower())
     words = WORD.findall(lowered)
     if all(len(w) <= LONGEST_WORD for w in words):
         return words

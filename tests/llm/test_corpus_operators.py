@@ -254,6 +254,13 @@ def test_toxicity_of_held_out_documents(spark, data_dir, odd, nothing):
     assert toxicity.score_toxicity(nothing, model).count() == 0
 
 
+def test_spelled_out_words_are_joined():
+    for gap in " _.-*/|+~":
+        assert toxicity.text_words(f"You {gap.join('idiot')}, go") == ["you", "idiot", "go"]
+    assert toxicity.text_words("snake_case a_b in-line\nx\ny\nz") == [
+        "snake_case", "a_b", "in-line", "x", "y", "z"]
+
+
 def test_quality_measures(spark, odd, nothing):
     text = "a b c a b c\n\n a|b #1\n a|b #1\nx"
     words = quality.split_words(text)
