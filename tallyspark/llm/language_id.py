@@ -27,7 +27,6 @@ from tallyspark.llm.common import (WordTable, add_from_text, bounded_batches, ha
 
 WORD = re.compile(r"[^\W\d_]+")
 START = "▁"
-LONGEST_PIECE = 10
 LONGEST_WORD = 30
 SAMPLE_PER_LANGUAGE = 400
 PASSES = 4
@@ -49,8 +48,7 @@ def vocabulary(model_path: str) -> list[str]:
     with open(model_path, "rb") as file:
         model = sentencepiece.SentencePieceProcessor(model_proto=file.read())
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if len(p) <= LONGEST_PIECE
-                  and (p == START or WORD.fullmatch(p.removeprefix(START))))
+    return sorted(p for p in pieces if p == START or WORD.fullmatch(p.removeprefix(START)))
 
 
 class Pieces:
@@ -59,6 +57,7 @@ class Pieces:
     def __init__(self, pieces: list[str]):
         hashes = np.array([self.prefixes(np.array([list(map(ord, p))], np.uint64))[0, -1]
                            for p in pieces], np.uint64)
+        self.longest = max(map(len, pieces))
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
 
@@ -98,7 +97,7 @@ def forward(pieces: Pieces, codes: np.ndarray, chances: np.ndarray, keep: bool =
     alpha = np.zeros((n + 1, len(codes), chances.shape[1]))
     alpha[0], found = 1.0, {}
     for end in range(1, n + 1):
-        for size in range(1, min(end, LONGEST_PIECE) + 1):
+        for size in range(1, min(end, pieces.longest) + 1):
             ids = pieces.ending_at(prefixes, end, size)
             some = np.flatnonzero(ids < len(pieces.hashes))
             if keep:
@@ -126,7 +125,7 @@ def learn_chances(pieces: Pieces, words: list[str], counts: np.ndarray) -> np.nd
             used, shares = [], []
             for end in range(n, 0, -1):
                 known = np.zeros(len(codes), bool)
-                for length in range(1, min(end, LONGEST_PIECE) + 1):
+                for length in range(1, min(end, pieces.longest) + 1):
                     some, ids = found[end, length]
                     if length == 1:
                         known[some] = True

@@ -220,6 +220,17 @@ def test_forward_sums_all_segmentations():
         assert got == pytest.approx([segmentations("▁" + w, chances) for w in ("abab", "baba", "aaaa")])
 
 
+def test_long_pieces_count_in_the_sum():
+    import numpy as np
+    chances = {"▁": .1, "a": .1, "b": .2, "ab" * 6: .3}
+    table = np.array([[c] for c in chances.values()] + [[0.0]])
+    [(_, codes)] = language_id.by_length(["ab" * 6])
+    got = language_id.forward(language_id.Pieces(list(chances)), codes, table)[0, 0]
+    assert got == pytest.approx(segmentations("▁" + "ab" * 6, chances))
+    pieces = language_id.vocabulary(os.path.join(folder(), "piece_bpe_32k.model"))
+    assert max(map(len, pieces)) > 10
+
+
 def test_language_of_held_out_documents(spark, data_dir, odd, nothing):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     from pyspark.sql import functions as F
