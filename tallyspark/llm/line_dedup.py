@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyspark.llm.common import saved
 
 MIN_SITES = 5
+WHITE_SPACE = " \t\r\v\f"
 SKETCH_BITS = 10
 # The relative standard error of a sketch is about 1.04 / sqrt(2 ** SKETCH_BITS), 3 %. Five
 # times that, and at least one site, counts as near the threshold.
@@ -28,7 +29,7 @@ def row_hash(docs: DataFrame) -> Column:
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
     """Every line that has more than white space, as two hashes, with its place and site."""
-    line = F.trim("line")
+    line = F.btrim("line", F.lit(WHITE_SPACE))
     return (docs.select(F.col("doc_id").alias("doc"), row_hash(docs).alias("row"),
                         F.coalesce("source", F.lit("")).alias("site"),
                         F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
@@ -55,7 +56,7 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, plus a ``removed_lines`` count.
 
-    Lines are compared without surrounding blanks. A line found on ``min_sites`` or more sites
+    Lines are compared without surrounding white space. A line found on ``min_sites`` or more sites
     stays in the document with the smallest id that has it (there, at its first place) and is
     removed from all others. All rows and other columns stay; a text whose lines all go becomes
     empty, and a null text stays null. A null source counts as one site. Equal repeated rows

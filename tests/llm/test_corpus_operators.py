@@ -129,6 +129,14 @@ def test_boilerplate_stays_in_the_first_document_only(spark, odd, nothing):
     assert line_dedup.remove_boilerplate(nothing).count() == 0
 
 
+def test_boilerplate_is_found_whatever_white_space_surrounds_it(spark):
+    ends = ["\n", "\r\n", "\t\n", " \f\v\n"]
+    rows = [(i, f"\tmenu{ends[i % 4]}\r\nown {i}", f"s{i}") for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(docs).collect()}
+    assert got == {i: text if i == 0 else f"\r\nown {i}" for i, text, _ in rows}
+
+
 def test_mix_meets_the_targets(spark, odd, nothing):
     rows = [(i, "w " * (1 + i % 7), f"s{i % 4}" if i % 11 else None) for i in range(400)]
     got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
