@@ -181,7 +181,7 @@ def train(docs: DataFrame, vocabulary_path: str,
     if languages:
         share = F.create_map(*[x for lang in languages for x in
                                (F.lit(lang), F.lit(per_language / sizes[lang]))])[F.col("lang")]
-        sample = known.where(hash_share(F.col("doc_id")) < share).select("text", "lang")
+        sample = known.where(hash_share(F.col("doc_id"), F.col("text")) < share).select("text", "lang")
         rows = (sample.mapInPandas(count, "lang string, word string, n bigint")
                 .groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas())
     else:

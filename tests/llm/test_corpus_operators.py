@@ -253,6 +253,16 @@ def test_language_of_held_out_documents(spark, data_dir, odd, nothing):
     assert {r.lang_pred for r in language_id.identify(odd, unlearned, "doc_id").collect()} == {"und"}
 
 
+def test_language_sample_is_bounded_without_ids(spark, monkeypatch):
+    seen, learn = [], language_id.learn_chances
+    monkeypatch.setattr(language_id, "learn_chances",
+                        lambda pieces, words, counts: seen.extend(words) or learn(pieces, words, counts))
+    letters = str.maketrans("0123456789", "abcdefghij")
+    docs = spark.createDataFrame([(None, str(i).translate(letters), "en") for i in range(2000)], "doc_id bigint, text string, lang string")
+    language_id.train(docs, os.path.join(folder(), "piece_bpe_32k.model"), 100)
+    assert 50 < len(seen) < 200
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir, odd, nothing):
     from pyspark.sql import functions as F
     root = f"{data_dir}/sf0.01"
