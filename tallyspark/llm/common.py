@@ -16,6 +16,8 @@ from tallyspark.session import scratch_path
 BATCH_ROWS = 500
 GROUP_CHARS = 2_000_000
 REMEMBERED = 300_000
+#: Lower-cases the ASCII letters of encoded text.
+LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

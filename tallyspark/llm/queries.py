@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm import (decontamination, language_id, license_scan, line_dedup, mixing,
-                            quality, simhash, token_counts, toxicity)
+from tallyspark.llm import (collocations, decontamination, language_id, license_scan, line_dedup,
+                            mixing, personal_data, quality, simhash, token_counts, toxicity)
 from tallyspark.llm.common import read_table
 
 
@@ -74,3 +74,14 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items found in documents."""
     return decontamination.find_leaks(read_table(spark, root, "documents"),
                                       read_table(spark, root, "benchmark"))
+
+
+def strongest_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of two to four words in each language."""
+    return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document, as counts, a hash and a text of spans."""
+    return personal_data.digest_personal_data(
+        personal_data.find_personal_data(read_table(spark, root, "documents")))
