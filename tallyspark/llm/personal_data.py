@@ -24,16 +24,17 @@ KINDS = ["email", "ip", "card", "phone"]
 # Possessive parts never give back what they took, so no text takes more than linear time.
 STRICT = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+    "ip": r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-# A character that every strict match has, to pass over most texts at once.
-SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+# What every text with a span of a kind has, strict or not; it is quick to look for.
+HINTS = {"email": r"@|at[)\]]", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"[0-9](?:[ -]?[0-9]){15}",
+         "phone": r"\+[0-9]|[0-9]{3}[ .-][0-9]{4}"}
 # Looser spans, looked for outside the strict ones of their kind.
 LOOSE = {
-    "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}+ ?(?:\(at\)|\[at\]) ?[a-z0-9-]{1,63}+"
-             r"(?: ?(?:\(dot\)|\[dot\]|\.) ?[a-z0-9-]{2,63}+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?(?:\(at\)|\[at\]) ?[A-Za-z0-9-]{1,63}+"
+             r"(?: ?(?:\(dot\)|\[dot\]|\.) ?[A-Za-z0-9-]{2,63}+)+",
     "card": r"(?<![0-9])[0-9]{4}(?:[0-9]{12}|(?: [0-9]{4}){3}|(?:-[0-9]{4}){3})(?![0-9])",
     "phone": r"(?<![0-9.+-])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])"
              r"[0-9]{3}[ .-][0-9]{4}(?![0-9])",
@@ -105,10 +106,7 @@ def candidates(text: Column, kind: str) -> Column:
         return F.concat(outside, F.when(valid, strict).otherwise(F.coalesce(inside, none)))
 
     every = F.flatten(F.transform(pieces(text, STRICT[kind]), of_piece))
-    possible = F.contains(text, F.lit(SIGNS[kind]))
-    if kind in LOOSE:
-        possible |= F.regexp_like(text, F.lit(LOOSE[kind]))
-    return F.when(possible, every).otherwise(F.array().cast(f"array<{CANDIDATE}>"))
+    return F.when(F.regexp_like(text, F.lit(HINTS[kind])), every).otherwise(F.array().cast(f"array<{CANDIDATE}>"))
 
 
 def by_kind(it: Column, choices: Mapping[str, Column]) -> Column:
