@@ -26,9 +26,10 @@ PHRASES_PER_LANGUAGE = 2_000
 #: A phrase is dropped if a longer one makes up this share of its occurrences.
 COVERED_PERCENT = 80
 LONGEST = 4
-#: Counters of one summary, occurrences a task gathers before it sends them on, hashes per row.
+#: Counters of one summary, hashes and phrases a task gathers before it sends them on, hashes per row.
 COUNTERS = 200_000
 GATHERED = 3_000_000
+HELD = 500_000
 PACKED = 4_096
 
 # What each byte is: 0 part of a word, 1 white space between words, 2 the end of a piece.
@@ -145,22 +146,27 @@ class Summary:
 
 
 def packed_counts(table, sizes: range, partitions: int) -> Callable:
-    """A task that counts the hashes of phrases and packs them by partition."""
+    """A task that counts the hashes of phrases and packs them by partition.
+
+    Hashes of one partition are told apart by their lower halves; phrases that share one only
+    count as more frequent than they are.
+    """
     def pack(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         hashes, counts = np.unique(np.concatenate(gathered), return_counts=True)
         parts = (hashes >> np.uint64(32)) % np.uint64(partitions)
         order = np.argsort(parts, kind="stable")
-        hashes, counts, parts = hashes[order], counts[order].astype(np.int32), parts[order]
+        parts, hashes, counts = parts[order], hashes[order].astype(np.uint32), counts[order]
         bounds = np.searchsorted(parts, np.arange(partitions + 1, dtype=np.uint64))
         for part, (start, end) in enumerate(zip(bounds[:-1], bounds[1:])):
             cuts = [(at, min(at + PACKED, end)) for at in range(start, end, PACKED)]
             if cuts:
+                # The first row has only the number of occurrences, and is sorted to the front.
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([part] * len(cuts), pa.int32()),
-                    pa.array([int(counts[a:b].sum()) for a, b in cuts], pa.int64()),
-                    pa.array([hashes[a:b].tobytes() for a, b in cuts], pa.binary()),
-                    pa.array([counts[a:b].tobytes() for a, b in cuts], pa.binary())],
-                    names=["part", "mass", "hashes", "counts"])
+                    pa.array([part] * (len(cuts) + 1), pa.int32()),
+                    pa.array([int(counts[start:end].sum())] + [0] * len(cuts), pa.int64()),
+                    pa.array([b""] + [hashes[a:b].tobytes() for a, b in cuts], pa.binary()),
+                    pa.array([b""] + [counts[a:b].astype(np.int32).tobytes() for a, b in cuts],
+                             pa.binary())], names=["part", "mass", "hashes", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, gathered, size = PhraseHasher(), [], 0
@@ -181,31 +187,33 @@ def packed_counts(table, sizes: range, partitions: int) -> Callable:
 def maybe_frequent(texts: DataFrame, table: np.ndarray | None, sizes: range, partitions: int,
                    least: int) -> np.ndarray:
     """A filter of all phrases of ``sizes`` words that occur ``least`` times or more."""
-    sc = texts.sparkSession.sparkContext
-    rows = saved(texts.mapInArrow(
-        packed_counts(None if table is None else sc.broadcast(table), sizes, partitions),
-        "part int, mass bigint, hashes binary, counts binary"), "phrase-counts")
-    masses = {r["part"]: r["mass"] for r in rows.groupBy("part").agg(
-        F.sum("mass").alias("mass")).collect()}
+    sent = None if table is None else texts.sparkSession.sparkContext.broadcast(table)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, summary = None, None
+        now, mass, summary = None, 0, None
 
         def finish() -> Iterator[pa.RecordBatch]:
             if summary is not None:
-                found = summary.frequent(least).view(np.int64)
+                found = summary.frequent(least).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(found)], names=["hash"])
 
         for batch in batches:
-            for part, hashes, counts in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3))):
+            for part, more, hashes, counts in zip(*(c.to_pylist() for c in batch.columns)):
                 if part != now:
                     yield from finish()
-                    now, summary = part, Summary(masses[part] // least + 1)
-                summary.add(np.frombuffer(hashes, np.uint64),
+                    now, mass, summary = part, 0, None
+                if more:
+                    mass += more
+                    continue
+                summary = summary or Summary(mass // least + 1)
+                summary.add(np.frombuffer(hashes, np.uint32).astype(np.uint64),
                             np.frombuffer(counts, np.int32).astype(np.int64))
         yield from finish()
 
-    return hash_filter(rows.repartition(partitions, "part").sortWithinPartitions("part")
+    rows = texts.mapInArrow(packed_counts(sent, sizes, partitions),
+                            "part int, mass bigint, hashes binary, counts binary")
+    return hash_filter(rows.repartition(partitions, "part")
+                       .sortWithinPartitions("part", F.desc("mass"))
                        .mapInArrow(merge, "hash bigint"))
 
 
@@ -226,14 +234,25 @@ class PhraseTexts:
                 self.counts[key] = n
                 self.texts[key] = text_of(at)
 
-    def batch(self) -> pa.RecordBatch:
-        languages, phrases = zip(*self.texts.values())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(languages, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
-             pa.array(self.counts.values(), pa.int64())], names=["lang", "phrase", "n"])
+    def packed(self, partitions: int) -> Iterator[pa.RecordBatch]:
+        """Rows of phrases joined by line ends, which no phrase holds, with their counts."""
+        rows: dict[tuple[str, int], tuple[list[bytes], list[int]]] = {}
+        for key, (lang, phrase) in self.texts.items():
+            phrases, counts = rows.setdefault((lang, key % partitions), ([], []))
+            phrases.append(phrase)
+            counts.append(self.counts[key])
+        for (lang, part), (phrases, counts) in rows.items():
+            for at in range(0, len(phrases), PACKED):
+                yield packed_row(lang, part, phrases[at:at + PACKED], counts[at:at + PACKED])
+
 
+def packed_row(lang: str, part: int, phrases: list[bytes], counts: list[int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([
+        pa.array([lang]), pa.array([part], pa.int32()), pa.array([b"\n".join(phrases)], pa.binary()),
+        pa.array([np.array(counts, np.int64).tobytes()])], names=["lang", "part", "phrases", "counts"])
 
-def exact_counts(texts: DataFrame, table: np.ndarray, least: int) -> DataFrame:
+
+def exact_counts(texts: DataFrame, table: np.ndarray, partitions: int, least: int) -> DataFrame:
     """``lang, phrase, n`` of all phrases of one to four words found ``least`` times or more.
 
     The row of each language with an empty phrase has the number of all its words.
@@ -253,19 +272,35 @@ def exact_counts(texts: DataFrame, table: np.ndarray, least: int) -> DataFrame:
                 held.add(hashes[n - 1][at], lambda i: (
                     names[text[at[i]]],
                     b" ".join(data[starts[at[i]]:ends[at[i] + n - 1]].split())))
-            if len(held.counts) >= GATHERED // 10:
-                yield held.batch()
+            if len(held.counts) >= HELD:
+                yield from held.packed(partitions)
                 held = PhraseTexts()
-        if held.counts:
-            yield held.batch()
-        if totals:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(totals.keys(), pa.string()), pa.array([""] * len(totals)),
-                 pa.array(totals.values(), pa.int64())], names=["lang", "phrase", "n"])
+        yield from held.packed(partitions)
+        for lang, words in totals.items():
+            yield packed_row(lang, -1, [b""], [words])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, sums = None, {}
+
+        def finish() -> Iterator[pa.RecordBatch]:
+            found = {phrase: n for phrase, n in sums.items() if n >= least or not phrase}
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([now[0]] * len(found)), pa.array(found, pa.binary()).cast(pa.string()),
+                     pa.array(found.values(), pa.int64())], names=["lang", "phrase", "n"])
+
+        for batch in batches:
+            for lang, part, phrases, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                if (lang, part) != now:
+                    yield from finish()
+                    now, sums = (lang, part), {}
+                for phrase, n in zip(phrases.split(b"\n"), np.frombuffer(counts, np.int64).tolist()):
+                    sums[phrase] = sums.get(phrase, 0) + n
+        yield from finish()
 
-    return (texts.mapInArrow(count, "lang string, phrase string, n bigint")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-            .where((F.col("n") >= least) | (F.col("phrase") == "")))
+    return (texts.mapInArrow(count, "lang string, part int, phrases binary, counts binary")
+            .repartition(partitions, "lang", "part").sortWithinPartitions("lang", "part")
+            .mapInArrow(add_up, "lang string, phrase string, n bigint"))
 
 
 def with_scores(phrases: DataFrame, counts: DataFrame) -> DataFrame:
@@ -335,7 +370,7 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT,
     for sizes in (range(1, 2), range(2, 3), range(3, LONGEST + 1)):
         found = maybe_frequent(texts, table, sizes, partitions, min_count)
         table = found if table is None else table | found
-    counts = saved(exact_counts(texts, table, min_count), "frequent-phrases")
+    counts = saved(exact_counts(texts, table, partitions, min_count), "frequent-phrases")
     phrases = counts.where("phrase like '% %'").withColumnRenamed("n", "a")
     best = first_of_each(with_scores(uncovered(phrases), counts), per_language)
     totals = counts.where("phrase = ''").select("lang", "n")

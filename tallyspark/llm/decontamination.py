@@ -5,6 +5,9 @@ against that index. Block-max WAND walks the posting lists and skips items, and
 postings, that cannot reach the threshold; it returns every item above it. What is retrieved
 counts as a leak once both the item's question and its answer overlap with the passage.
 
+Items are searched by size classes, each with passages two to three times as long as its items. So
+words scattered over a page never add up to a short item, however long other items are.
+
 Weights are divided by the weight an item gives itself, so one threshold suits items of any
 length: a score of 1 means that the passage holds every word pair of the item.
 """
@@ -29,6 +32,9 @@ POSTING_BLOCK = 64
 MIN_SCORE = 0.6
 MIN_OVERLAP = 0.5
 INDEX_CHARS = 20_000_000
+#: Items of fewer words say nothing about a passage.
+MIN_WORDS = 3
+CLASS_GROWTH = 1.5
 EPSILON = 1e-9
 #: ASCII punctuation counts as white space, so quoting or reformatting does not hide a leak.
 PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
@@ -131,19 +137,25 @@ def block_max_wand(lists: list[Postings], threshold: float) -> dict[int, float]:
             cursor.seek(max(goal, item + 1) if goal != math.inf else goal)
 
 
+def class_length(words: int) -> int:
+    """The longest item, in words, of the size class that an item of ``words`` words is in."""
+    length = MIN_WORDS
+    while length < words:
+        length = math.ceil(length * CLASS_GROWTH)
+    return length
+
+
 class ItemIndex:
-    """BM25 index of test items over word pairs."""
+    """BM25 index of test items over word pairs, with posting lists for each size class."""
 
     def __init__(self, items: pd.DataFrame, documents: int, mean_pairs: float):
         """``items``: ``item_id, text`` and ``found_in``, the items that hold each word pair."""
         self.ids = items["item_id"].tolist()
-        self.parts, postings, longest = [], {}, 2
+        self.parts, postings = [], {}
         for number, (text, found_in) in enumerate(zip(items["text"], items["found_in"])):
             question, answer = question_and_answer(text)
-            self.parts.append((word_pairs(question) or {(w, w) for w in question},
-                               word_pairs(answer)))
+            self.parts.append((word_pairs(question), word_pairs(answer)))
             words = question + answer
-            longest = max(longest, len(words))
             pairs, tf = word_pairs(words), {}
             for pair in zip(words, words[1:]):
                 tf[pair] = tf.get(pair, 0) + 1
@@ -151,45 +163,56 @@ class ItemIndex:
             weight = {p: math.log(1 + (documents - found_in[p] + 0.5) / (found_in[p] + 0.5))
                       * tf[p] * (K1 + 1) / (tf[p] + norm) for p in sorted(pairs)}
             own = sum(weight.values())
+            length = class_length(len(words))
             for pair, w in weight.items():
-                postings.setdefault(pair, ([], []))
-                postings[pair][0].append(number)
-                postings[pair][1].append(w / own)
-        self.postings = {pair: Postings(*lists) for pair, lists in postings.items()}
-        self.top = {pair: lists.top for pair, lists in self.postings.items()}
-        self.longest = longest
+                lists = postings.setdefault(pair, {}).setdefault(length, ([], []))
+                lists[0].append(number)
+                lists[1].append(w / own)
+        self.postings = {pair: {length: Postings(*lists) for length, lists in classes.items()}
+                         for pair, classes in postings.items()}
 
     def leaks(self, text: str, min_score: float, min_overlap: float) -> Iterator[tuple]:
-        """``item_id, score, question and answer overlap, first word`` of each item found.
-
-        Passages are twice as long as the longest item and start every half passage, so each
-        place of an item lies in some passage as a whole.
-        """
+        """``item_id, score, question and answer overlap, first word`` of each item found."""
         words = passage_words(text)
-        pairs = list(zip(words, words[1:]))
-        tops = np.fromiter((self.top.get(p, 0.0) for p in pairs), float, len(pairs))
-        hits = np.flatnonzero(tops)
-        if not len(hits) or tops.sum() < min_score - EPSILON:
-            return
-        sums = np.concatenate(([0.0], np.cumsum(tops)))
-        starts = np.arange(0, max(len(pairs) - self.longest, 1), self.longest)
-        ends = np.minimum(starts + 2 * self.longest, len(pairs))
+        places: dict[int, list[int]] = {}
+        lists: dict[int, list[Postings]] = {}
+        for at, classes in enumerate(map(self.postings.get, zip(words, words[1:]))):
+            if classes is not None:
+                for length, postings in classes.items():
+                    places.setdefault(length, []).append(at)
+                    lists.setdefault(length, []).append(postings)
         best: dict[int, tuple] = {}
-        for at in np.flatnonzero(sums[ends] - sums[starts] >= min_score - EPSILON):
-            start, end = starts[at], ends[at]
-            inside = {pairs[i] for i in hits[np.searchsorted(hits, start):
-                                             np.searchsorted(hits, end)]}
-            lists = [self.postings[p] for p in sorted(inside)]
-            for number, score in block_max_wand(lists, min_score).items():
-                question, answer = self.parts[number]
-                overlaps = tuple(len(part & inside) / len(part) if part else 1.0
-                                 for part in (question, answer))
-                if min(overlaps) >= min_overlap and (number not in best
-                                                     or score > best[number][0]):
-                    best[number] = (score, *overlaps, int(start))
+        for length, hits in places.items():
+            tops = np.fromiter((postings.top for postings in lists[length]), float, len(hits))
+            if tops.sum() < min_score - EPSILON:
+                continue
+            for start, end in self.passages(np.array(hits), tops, length, min_score):
+                inside = {(words[i], words[i + 1]) for i in hits[start:end]}
+                found = block_max_wand([self.postings[p][length] for p in sorted(inside)], min_score)
+                for number, score in found.items():
+                    overlaps = tuple(len(part & inside) / len(part) if part else 1.0
+                                     for part in self.parts[number])
+                    if min(overlaps) >= min_overlap and (number not in best
+                                                         or score > best[number][0]):
+                        best[number] = (score, *overlaps, hits[start])
         for number, found in sorted(best.items()):
             yield self.ids[number], *found
 
+    @staticmethod
+    def passages(hits: np.ndarray, tops: np.ndarray, length: int,
+                 min_score: float) -> Iterator[tuple[int, int]]:
+        """Ranges of ``hits``, the places of known word pairs, that may hold an item.
+
+        Passages are twice ``length`` long and start every ``length`` words, so each place of an
+        item lies in some passage as a whole.
+        """
+        first = np.unique(np.concatenate((hits // length, np.maximum(hits // length - 1, 0))))
+        starts = np.searchsorted(hits, first * length)
+        ends = np.searchsorted(hits, (first + 2) * length)
+        sums = np.concatenate(([0.0], np.cumsum(tops)))
+        enough = sums[ends] - sums[starts] >= min_score - EPSILON
+        yield from zip(starts[enough].tolist(), ends[enough].tolist())
+
 
 def item_blocks(items: DataFrame) -> Iterator[ItemIndex]:
     """Indexes over blocks of items; together they cover all items, with shared statistics."""
@@ -200,7 +223,8 @@ def item_blocks(items: DataFrame) -> Iterator[ItemIndex]:
         for batch in batches:
             for text, key in zip(batch["text"], batch["key"]):
                 question, answer = question_and_answer(text)
-                found = sorted(word_pairs(question + answer))
+                words = question + answer
+                found = sorted(word_pairs(words)) if len(words) >= MIN_WORDS else []
                 yield pd.DataFrame({"key": key, "a": [a for a, _ in found],
                                     "b": [b for _, b in found]})
 
@@ -231,9 +255,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,
     """Test items found in training documents.
 
     Returns ``doc_id, item_id, score, question_overlap, answer_overlap, first_word``: one row
-    for each document row and item found in it, from the passage with the highest score. Whole
-    texts are searched. Null and blank texts leak nothing; a null text or a text of one word as
-    an item is never found. An item repeated under several ids is reported under each; repeated
+    for each document row and item found in it, from the passage with the highest score;
+    ``first_word`` is the place of the passage's first word pair that a test item has. Whole
+    texts are searched. Null and blank texts leak nothing; an item with a null text or
+    of fewer than three words is never found. An item repeated under several ids is reported under each; repeated
     document rows are reported again.
     """
     return leaks_by_row(docs, items, min_score, min_overlap).drop("row")
@@ -273,7 +298,9 @@ def without_leaks(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCOR
     Rows are told apart by their id, null or not, and a hash of their text, so clean rows that
     share an id with a leaking one stay.
     """
-    leaked = leaks_by_row(docs, items, min_score, min_overlap).select(
-        F.col("doc_id").alias("leaked_id"), F.col("row").alias("leaked_row")).distinct()
-    return docs.join(leaked, F.col("doc_id").cast("long").eqNullSafe(F.col("leaked_id"))
-                     & (F.xxhash64("text") == F.col("leaked_row")), "left_anti")
+    leaked = leaks_by_row(docs, items, min_score, min_overlap).select("doc_id", "row").distinct()
+    # All columns travel in one, so that none can clash with the names of the join.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("it"),
+                       F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash"))
+    return rows.join(leaked, rows["id"].eqNullSafe(leaked["doc_id"])
+                     & (rows["hash"] == leaked["row"]), "left_anti").select("it.*")

@@ -64,6 +64,7 @@ def test_collocations_equal_a_full_count(spark, rows, monkeypatch):
     monkeypatch.setattr(collocations, "GROUP_CHARS", 50)
     monkeypatch.setattr(collocations, "GATHERED", 100)
     monkeypatch.setattr(collocations, "COUNTERS", 20)
+    monkeypatch.setattr(collocations, "HELD", 50)
     monkeypatch.setattr(collocations, "PACKED", 3)
     assert sorted(map(tuple, collocations.collocations(docs, 6, 40).collect())) == (
         slow_collocations(rows, 6, 40))

@@ -12,6 +12,7 @@ from collections import defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyspark.llm import (chat_format, components, decontamination, language_id, license_scan,
@@ -349,3 +350,27 @@ def test_exactly_the_leaking_rows_go_when_ids_are_missing_or_repeated(spark):
     items = spark.createDataFrame([(5, item)], "item_id bigint, text string")
     kept = [tuple(r) for r in decontamination.without_leaks(docs, items).collect()]
     assert sorted(kept, key=str) == sorted(clean, key=str)
+
+
+def test_leaks_equal_a_search_for_the_words_of_short_and_long_items(spark):
+    rnd = random.Random(12)
+    known = ["".join(rnd.choices("abcdefgh", k=3)) for _ in range(3000)]
+    text = lambda n: " ".join(rnd.choices(known, k=n))
+    items = [text(n) for n in (3, 4, 6, 9, 15, 15, 40, 41, 120, 700)]
+    docs = [f"{text(rnd.randint(0, 300))} {rnd.choice(items)} {text(rnd.randint(0, 300))}" for _ in range(60)]
+    docs += [text(500) for _ in range(20)] + items
+    # The word pairs of an item, far from each other, are no leak.
+    for item in items[4:]:
+        words = item.split()
+        docs.append(" ".join(f"{a} {b} {text(10 * len(words))}" for a, b in zip(words, words[1:])))
+    table = lambda rows: spark.createDataFrame(list(enumerate(rows)), "doc_id bigint, text string").withColumn(
+        "leaked_id", F.lit(1)).withColumn("row", F.lit(2))
+    expected = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items)
+                if f" {item} " in f" {doc} "}
+    find = lambda some: {(r.doc_id, r.item_id) for r in decontamination.find_leaks(
+        table(docs), table(some).withColumnRenamed("doc_id", "item_id")).collect()}
+    assert find(items) == expected
+    assert find(items[:-1]) == {(d, i) for d, i in expected if i < len(items) - 1}
+    clean = decontamination.without_leaks(table(docs), table(items).withColumnRenamed("doc_id", "item_id"))
+    assert {r.doc_id for r in clean.collect()} == set(range(len(docs))) - {d for d, _ in expected}
+    assert clean.columns == ["doc_id", "text", "leaked_id", "row"]
