@@ -76,14 +76,18 @@ def escape_pointer(x: str) -> str:
 
 def value_key(json: str) -> str:
     """SQL: a hash of JSON text (as ``to_json`` writes it) that is equal for equal values: numbers
-    count by value, so 100 equals 1e2.
+    count by value, so 100 equals 1e2, but long ones are told apart by every digit.
 
     Escaped backslashes and quotes become control characters, which JSON text never holds as
     they are; a string is then simply what lies between two quotes.
     """
     plain = f"replace(replace({json}, '\\\\\\\\', '\\u0001'), '\\\\\"', '\\u0002')"
     tokens = f"""regexp_extract_all({plain}, '"[^"]*"|-?[0-9][0-9.eE+-]*|[^"0-9-]+', 0)"""
-    number = "concat(CAST(t AS DOUBLE) + 0.0D, '~', coalesce(try_cast(t AS DECIMAL(38,18)), 0))"
+    part = lambda i: f"regexp_extract(t, '^(-?)0*([0-9]*)\\\\.?([0-9]*)[eE]?([+-]?[0-9]*)$', {i})"
+    digits = f"ltrim('0', concat({part(2)}, {part(3)}))"
+    exponent = (f"coalesce(try_cast({part(4)} AS BIGINT), 0) - length({part(3)}) "
+                f"+ length({digits}) - length(rtrim('0', {digits}))")
+    number = f"IF({digits} = '', '0', concat({part(1)}, rtrim('0', {digits}), 'e', {exponent}))"
     return f"sha2(array_join(transform({tokens}, t -> IF(t RLIKE '^-?[0-9]', {number}, t)), ''), 256)"
 
 

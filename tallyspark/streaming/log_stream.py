@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyspark.operators import access_logs as A
 from tallyspark.operators import traffic as TR
-from tallyspark.session import apply_required_conf
+from tallyspark.session import apply_required_conf, checkpoint_root
 from tallyspark.sources import sinks
 from tallyspark.sources.tables import ACCESS_LOG, REJECTED_LINES
 
@@ -25,6 +25,7 @@ HOURLY_STATUS = T.StructType([
     T.StructField("requests", T.LongType()),
     T.StructField("bytes", T.LongType()),
 ])
+HOURLY_DAYS = T.StructType([*HOURLY_STATUS.fields, T.StructField("day", T.StringType())])
 
 
 def _stored(schema: T.StructType) -> T.StructType:
@@ -38,7 +39,7 @@ def ingest_writer(table_path: str, rejects_path: str):
     def write(lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
         apply_required_conf(spark)
-        parsed = A.parse_lines(A.select_lines(lines)).persist()
+        parsed = A.outcomes(A.parse_lines(A.select_lines(lines))).persist()
         try:
             tag = F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN)
             sinks.replace_partitions(A.accepted_rows(parsed).select("*", tag), table_path, [BATCH_COLUMN])
@@ -65,12 +66,18 @@ def read_stream_table(spark, table_path: str) -> DataFrame:
 
 
 def hourly_status_writer(results_path: str):
-    """foreachBatch function for the complete-mode hourly counts: replaces the day
-    partitions present in the (complete) result at commit."""
+    """foreachBatch function for the changed hourly counts of a batch: writes only their days
+    again. Counts are running totals, so a replayed batch changes nothing."""
 
     def write(counts: DataFrame, batch_id: int) -> None:
-        out = counts.select(*HOURLY_STATUS.names, F.date_format("hour", "yyyy-MM-dd").alias("day"))
-        sinks.replace_partitions(out, results_path, ["day"])
+        spark = counts.sparkSession
+        checkpoint_root(spark)
+        changed = counts.select(*HOURLY_STATUS.names, F.date_format("hour", "yyyy-MM-dd").alias("day")).checkpoint()
+        days = [r.day for r in changed.select("day").distinct().collect()]
+        stored = sinks.read_table(spark, results_path, HOURLY_DAYS).where(F.col("day").isin(days))
+        same = stored.join(changed, ["hour", "status_class"], "left_anti")
+        # The days' files are replaced, so their other rows are set aside first.
+        sinks.replace_partitions(changed.unionByName(same.checkpoint()), results_path, ["day"])
 
     return write
 
@@ -80,10 +87,8 @@ def start_hourly_status_stream(lines: DataFrame, results_path: str, checkpoint_p
     """Running hourly counts by status class; every accepted line counts, late ones too."""
     apply_required_conf(lines.sparkSession)
     rows = A.accepted_rows(A.parse_lines(A.select_lines(lines)))
-    sinks.ensure_table(lines.sparkSession, results_path,
-                       T.StructType(list(HOURLY_STATUS.fields) + [T.StructField("day", T.StringType())]),
-                       ["day"])
-    return (TR.hourly_status(rows).writeStream.outputMode("complete")
+    sinks.ensure_table(lines.sparkSession, results_path, HOURLY_DAYS, ["day"])
+    return (TR.hourly_status(rows).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint_path)
             .foreachBatch(hourly_status_writer(results_path))
             .trigger(**(trigger or {"processingTime": "1 minute"})).start())
