@@ -27,7 +27,10 @@ from tallyspark.llm.common import (WordTable, add_from_text, bounded_batches, ha
 
 WORD = re.compile(r"[^\W\d_]+")
 START = "▁"
-LONGEST_WORD = 30
+#: Longer words are learned from in parts; they are scored as a whole all the same.
+LEARNED_LENGTH = 30
+#: Letters after which sums over segmentations are scaled, so that long words never reach zero.
+SCALED_AFTER = 32
 SAMPLE_PER_LANGUAGE = 400
 PASSES = 4
 UNKNOWN = 1e-7
@@ -36,11 +39,16 @@ BASE = np.uint64(0x100000001B3)
 
 
 def letter_words(text: str) -> list[str]:
-    """Lower-cased runs of letters; very long ones are cut so that all letters still count."""
+    """Lower-cased runs of letters. Numbers that are no digits, such as fractions, are no letters."""
     words = WORD.findall(text.lower())
-    if all(len(w) <= LONGEST_WORD for w in words):
+    if all(map(str.isalpha, words)):
         return words
-    return [w[i:i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+
+
+def word_parts(words: list[str]) -> list[str]:
+    """Words as the model learns from them, long ones in parts."""
+    return [w[i:i + LEARNED_LENGTH] for w in words for i in range(0, len(w), LEARNED_LENGTH)]
 
 
 def vocabulary(model_path: str) -> list[str]:
@@ -48,7 +56,7 @@ def vocabulary(model_path: str) -> list[str]:
     with open(model_path, "rb") as file:
         model = sentencepiece.SentencePieceProcessor(model_proto=file.read())
     pieces = {model.id_to_piece(i).lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if p == START or WORD.fullmatch(p.removeprefix(START)))
+    return sorted(p for p in pieces if p == START or p.removeprefix(START).isalpha())
 
 
 class Pieces:
@@ -90,12 +98,14 @@ def by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def forward(pieces: Pieces, codes: np.ndarray, chances: np.ndarray, keep: bool = False):
     """Summed probability of all segmentations of each word, for each column of ``chances``.
 
+    Returns its logarithm, or with ``keep`` all the sums on the way and the pieces found.
+
     ``chances`` has a last row for "no piece", which is zero. A single character that is no
     piece has the probability ``UNKNOWN`` everywhere.
     """
     prefixes, n = pieces.prefixes(codes), codes.shape[1]
     alpha = np.zeros((n + 1, len(codes), chances.shape[1]))
-    alpha[0], found = 1.0, {}
+    alpha[0], found, scale = 1.0, {}, np.zeros((len(codes), chances.shape[1]))
     for end in range(1, n + 1):
         for size in range(1, min(end, pieces.longest) + 1):
             ids = pieces.ending_at(prefixes, end, size)
@@ -106,7 +116,12 @@ def forward(pieces: Pieces, codes: np.ndarray, chances: np.ndarray, keep: bool =
             if size == 1:
                 none = ids == len(pieces.hashes)
                 alpha[end, none] += alpha[end - 1, none] * UNKNOWN
-    return (alpha, found) if keep else alpha[n]
+        if end % SCALED_AFTER == 0 and not keep:
+            recent = alpha[max(end - pieces.longest, 0):end + 1]
+            factor = np.maximum(recent.max(axis=0), 1e-300)
+            recent /= factor
+            scale += np.log(factor)
+    return (alpha, found) if keep else np.log(np.maximum(alpha[n], 1e-300)) + scale
 
 
 def learn_chances(pieces: Pieces, words: list[str], counts: np.ndarray) -> np.ndarray:
@@ -153,7 +168,7 @@ class LanguageModel:
     def word_scores(self, words: list[str]) -> np.ndarray:
         out = np.zeros((len(words), len(self.languages) + 1))
         for places, codes in by_length(words):
-            out[places] = np.log(np.maximum(forward(self.pieces, codes, self.chances), 1e-300))
+            out[places] = forward(self.pieces, codes, self.chances)
         return out
 
 
@@ -174,7 +189,7 @@ def train(docs: DataFrame, vocabulary_path: str,
         for batch in batches:
             totals: dict[str, Counter] = {}
             for text, lang in zip(batch["text"], batch["lang"]):
-                totals.setdefault(lang, Counter()).update(letter_words(text))
+                totals.setdefault(lang, Counter()).update(word_parts(letter_words(text)))
             for lang, words in totals.items():
                 yield pd.DataFrame({"lang": lang, "word": list(words), "n": list(words.values())})
 

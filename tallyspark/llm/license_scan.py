@@ -5,7 +5,7 @@ breaks. Runs are twice as long as the notice they are compared with and overlap,
 of a notice lies in one as a whole, while words scattered over a page do not add up to a match.
 
 A text block matches a notice if it holds at least a given share of the notice's distinct
-words. Words are ordered by how rare they are in the whole corpus. A block that matches must
+words, among them those that tell it from other notices. Words are ordered by how rare they are in the whole corpus. A block that matches must
 share one of the notice's few rarest words (prefix filter), have enough notice words (length
 filter), and have enough of them left after the shared word (positional filter). Only blocks
 that pass are compared in full, so the join finds every match without comparing all pairs.
@@ -21,25 +21,29 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.common import saved
+from tallyspark.llm.text_places import bound, running_sums
 
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases of whole words, and the label that each stands for.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# Short notices as their publishers recommend them, and the label of each.
+# Short notices as their publishers recommend them, with the label of each and the words that tell it
+# from notices of other licenses.
 NOTICES = {
-    "Released under the MIT License": "mit",
+    "Released under the MIT License": ("mit", "mit"),
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-    "software": "mit",
-    "Licensed under the Apache License, Version 2.0": "apache-2.0",
+    "software": ("mit", "permission granted"),
+    "Licensed under the Apache License, Version 2.0": ("apache-2.0", "apache 2"),
     "Redistribution and use in source and binary forms, with or without modification, are "
-    "permitted": "bsd",
-    "This work is licensed under the GNU General Public License": "gpl",
+    "permitted": ("bsd", "redistribution binary"),
+    "This work is licensed under the GNU General Public License": ("gpl", "gnu"),
     "This program is free software: you can redistribute it and/or modify it under the terms "
-    "of the GNU General Public License": "gpl",
-    "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl-2.0",
+    "of the GNU General Public License": ("gpl", "gnu"),
+    "This Source Code Form is subject to the terms of the Mozilla Public License":
+        ("mpl-2.0", "mozilla"),
+    "Licensed under the Mozilla Public License, Version 2.0": ("mpl-2.0", "mozilla 2"),
     "This work is licensed under a Creative Commons Attribution International License":
-        "creative-commons",
-    "Copyright, all rights reserved": "reserved",
+        ("creative-commons", "creative commons"),
+    "Copyright, all rights reserved": ("reserved", "rights reserved"),
 }
 CONTAINMENT = 0.8
 
@@ -63,23 +67,21 @@ def phrase_starts(line: Column, phrase: str) -> Column:
     """Word positions at which ``phrase`` stands in text made by ``spaced_words``."""
     # The words before each place are those of all earlier parts, phrases included.
     parts = F.split(line, f" (?={phrase} )", -1)
-    counts = F.transform(parts, lambda p: F.size(F.filter(F.split(p, " "), lambda w: w != "")))
-    sums = F.transform(F.sequence(F.lit(1), F.size(parts) - 1),
-                       lambda i: F.aggregate(F.slice(counts, 1, i), F.lit(0), lambda a, b: a + b))
-    return F.when(F.size(parts) > 1, sums).otherwise(F.array().cast("array<int>"))
+    counts = F.transform(parts, lambda p: F.size(F.filter(F.split(p, " "), lambda w: w != "")).cast("long"))
+    return bound(running_sums(counts), lambda sums: F.slice(sums, F.lit(1), F.size(sums) - 1))
 
 
-def notice_table(spark: SparkSession, notices: Mapping[str, str],
+def notice_table(spark: SparkSession, notices: Mapping[str, tuple[str, str]],
                  containment: float) -> DataFrame:
-    """``notice`` number, ``label``, ``length``, distinct ``words`` and how many of them ``need``
-    to be in a block."""
+    """``notice`` number, ``label``, ``length``, distinct ``words``, how many of them ``need`` to be in
+    a block, and those that ``must`` be."""
     rows = []
-    for i, (text, label) in enumerate(notices.items()):
+    for i, (text, (label, telling)) in enumerate(notices.items()):
         words = words_of(text)
         need = math.ceil(len(set(words)) * containment - 1e-9)
-        rows.append((i, label, len(words), sorted(set(words)), need))
-    return spark.createDataFrame(
-        rows, "notice int, label string, length int, words array<string>, need int")
+        rows.append((i, label, len(words), sorted(set(words)), need, words_of(telling)))
+    return spark.createDataFrame(rows, "notice int, label string, length int, words array<string>, "
+                                       "need int, must array<string>")
 
 
 def word_runs(words: Column, length: int) -> Column:
@@ -125,7 +127,7 @@ def scanned_documents(docs: DataFrame, notices: list[Row]) -> DataFrame:
     flat = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), text.alias("text"),
                        spaced_words(text).alias("flat"))
     starts = [F.when(F.contains("flat", F.lit(f" {p} ")), phrase_starts(F.col("flat"), p))
-              .otherwise(F.array().cast("array<int>")) for p in PHRASES]
+              .otherwise(F.array().cast("array<bigint>")) for p in PHRASES]
     words = F.split(F.trim("flat"), " ")
     cut = flat.select("*", F.array_intersect(words, known).alias("held"))
     return cut.select(
@@ -150,7 +152,8 @@ def matching_notices(blocks: DataFrame, notices: DataFrame) -> DataFrame:
     rank = F.create_map(*[x for i, w in enumerate(order) for x in (F.lit(w), F.lit(i))])
     ranked = lambda words: F.array_sort(F.transform(words, lambda w: rank[w]))
     sides = notices.select("notice", "label", F.col("length").alias("their_length"),
-                           ranked(F.col("words")).alias("theirs"), "need")
+                           ranked(F.col("words")).alias("theirs"), "need",
+                           ranked(F.col("must")).alias("must"))
     index = sides.select("*", F.posexplode(F.slice("theirs", F.lit(1),
                                                    F.size("theirs") - F.col("need") + 1))
                          .alias("their_place", "token"))
@@ -164,10 +167,11 @@ def matching_notices(blocks: DataFrame, notices: DataFrame) -> DataFrame:
     return (tokens.join(F.broadcast(index), "token").where("length in (0, their_length)")
             .where((F.size("ours") >= F.col("need")) & (left >= F.col("need")))
             .where(first & (shared >= F.col("need")))
+            .where(F.size(F.array_except("must", "ours")) == 0)
             .select("row", "label", (shared / F.size("theirs")).alias("share")))
 
 
-def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES,
+def scan_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, str]] = NOTICES,
                   containment: float = CONTAINMENT) -> DataFrame:
     """License phrases and notices in each document's whole text.
 
@@ -175,8 +179,8 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES,
     one row per input row. ``n_base`` counts the places of all phrases, ``first_word`` and
     ``last_word`` are the smallest and largest word position of their starts (null without
     any), ``base_labels`` names the phrases found, and ``labels`` adds those of notices found on
-    a line or across line breaks. ``score`` is 1 with a phrase, else the largest share of a notice found, else
-    0. A null text counts as empty. Repeated rows get equal results.
+    a line or across line breaks. ``score`` is 1 with a phrase, else the largest share of a notice
+    found, else 0. A null text counts as empty. Repeated rows get equal results.
     """
     table = notice_table(docs.sparkSession, notices, containment)
     scans = saved(scanned_documents(docs, table.collect()), "license-scans")

@@ -8,8 +8,9 @@ approximation), and a linear support vector machine separates words there.
 It learns from the words of labelled documents, not from their sentences. Only some words of a
 toxic document make it toxic. So each word is an example of both labels, weighted by the toxic
 and the other documents that have it; only words that speak for one label end up far from the
-border. Harmless words that are toxic only together have no feature of their own. A document's score comes from how many words it has beyond several distances
-from the border, and how dense they are: one clear insult counts, and so do several weaker ones.
+border. Harmless words that are toxic only together have no feature of their own. A document's
+score comes from how many words it has beyond several distances from the border, and how dense they
+are: one clear insult counts, and so do several weaker ones.
 """
 
 from __future__ import annotations
@@ -35,7 +36,6 @@ SPELLED_OUT = re.compile(r"(?<![^\W_])[^\W_](?:(?:[^\w\s]|[ _])[^\W_](?![^\W_]))
 LETTERS = 32
 SPAN = 6
 DECAY = 0.6
-LONGEST_WORD = 40
 WORDS_AT_ONCE = 4_096
 # Words that tell labels apart, and the most common words.
 LANDMARKS = (200, 80)
@@ -53,10 +53,7 @@ SHAPES = [(shape, DECAY ** (shape[-1] - 3))
 def text_words(text: str) -> list[str]:
     """Lower-cased words; single letters in a row are joined into the word they spell."""
     lowered = SPELLED_OUT.sub(lambda m: re.sub(r"[\W_]", "", m[0]), text.lower())
-    words = WORD.findall(lowered)
-    if all(len(w) <= LONGEST_WORD for w in words):
-        return words
-    return [w[i:i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
+    return WORD.findall(lowered)
 
 
 def letter_codes(words: list[str], length: int) -> np.ndarray:

@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import os
+import math
 import random
 import re
 from collections import defaultdict
@@ -187,6 +188,33 @@ def test_wrapped_license_notices_are_found(spark):
     assert got == {0: "bsd", 1: "bsd", 2: "apache-2.0", 3: "mit", 4: ""}
 
 
+def test_notices_get_their_own_license_only(spark):
+    cases = {"Released under the Apache License.": "", "This work is licensed under the Mozilla Public License": "",
+             "Licensed under the Mozilla Public License, Version 2.0": "mpl-2.0",
+             "This work is licensed under the General Public License": "gpl",
+             "This work is licensed under the License": "", "Licensed under the Apache License, Version 1.1": ""}
+    cases |= {text: label for text, (label, _) in license_scan.NOTICES.items()}
+    rnd = random.Random(2)
+    tokens = sorted({w for text in cases for w in license_scan.words_of(text)})
+    made = [" ".join(rnd.sample(license_scan.words_of(text), k=len(license_scan.words_of(text)) - rnd.randint(0, 2))
+                     + rnd.sample(tokens, k=2)) for text in license_scan.NOTICES for _ in range(12)]
+    texts = [*cases, *made]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {texts[r.doc_id]: set(filter(None, r.labels.split(","))) for r in license_scan.scan_licenses(docs).collect()}
+    for text, label in cases.items():
+        assert got[text] == ({label} if label else set()), text
+
+    # Every line is compared with every notice.
+    for text in made:
+        words = set(license_scan.words_of(text))
+        expected = {label for phrase, label in license_scan.PHRASES.items() if f" {phrase} " in f" {text} "}
+        for notice, (label, telling) in license_scan.NOTICES.items():
+            theirs = set(license_scan.words_of(notice))
+            if len(words & theirs) >= 0.8 * len(theirs) and set(telling.split()) <= words:
+                expected.add(label)
+        assert got[text] == expected, text
+
+
 def test_chat_round_trip(spark):
     hard = ["", "<|end|>", "<\\|end|>", "a <| b", "</s>[INST] ok [/INST]", "  \n", "é\U0001F600", None]
     rows = [(c, t, ("user", "assistant", None)[(c + t) % 3], hard[(c * 3 + t) % len(hard)])
@@ -225,7 +253,7 @@ def test_forward_sums_all_segmentations():
     chances = dict(zip(names, [.1, .2, .1, .15, .2, .05, .2]))
     table = np.array([[c] for c in chances.values()] + [[0.0]])
     for places, codes in language_id.by_length(["abab", "baba", "aaaa"]):
-        got = language_id.forward(language_id.Pieces(names), codes, table)[:, 0]
+        got = np.exp(language_id.forward(language_id.Pieces(names), codes, table)[:, 0])
         assert got == pytest.approx([segmentations("▁" + w, chances) for w in ("abab", "baba", "aaaa")])
 
 
@@ -234,12 +262,30 @@ def test_long_pieces_count_in_the_sum():
     chances = {"▁": .1, "a": .1, "b": .2, "ab" * 6: .3}
     table = np.array([[c] for c in chances.values()] + [[0.0]])
     [(_, codes)] = language_id.by_length(["ab" * 6])
-    got = language_id.forward(language_id.Pieces(list(chances)), codes, table)[0, 0]
+    got = np.exp(language_id.forward(language_id.Pieces(list(chances)), codes, table)[0, 0])
     assert got == pytest.approx(segmentations("▁" + "ab" * 6, chances))
     pieces = language_id.vocabulary(os.path.join(folder(), "piece_bpe_32k.model"))
     assert max(map(len, pieces)) > 10
 
 
+def test_long_words_are_summed_up_as_a_whole():
+    import numpy as np
+    from fractions import Fraction
+    chances = {"▁": Fraction(1, 10), "a": Fraction(1, 50), "b": Fraction(1, 90), "abbab": Fraction(1, 10 ** 6),
+               "ba": Fraction(1, 700)}
+    pieces = language_id.Pieces(list(chances))
+    table = np.array([[float(c)] for c in chances.values()] + [[0.0]])
+    word = "".join(random.Random(3).choices("ab", k=900))
+    sums = [Fraction(1)]
+    for end in range(1, len(word) + 2):
+        whole = "▁" + word
+        sums.append(sum(sums[end - len(p)] * c for p, c in chances.items() if whole[:end].endswith(p)))
+    [(_, codes)] = language_id.by_length(language_id.letter_words(word))
+    log = math.log(sums[-1].numerator) - math.log(sums[-1].denominator)
+    assert language_id.forward(pieces, codes, table)[0, 0] == pytest.approx(log)
+    assert language_id.letter_words("½ ² ① x² Ⅻa 7") == ["x", "a"]
+
+
 def test_language_of_held_out_documents(spark, data_dir, odd, nothing):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     from pyspark.sql import functions as F
