@@ -6,6 +6,8 @@ shared scratch area and hands the reread table on, so a lost executor never repe
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,21 +15,33 @@ from tallyspark.llm import decontamination, language_id, line_dedup, mixing, sim
 from tallyspark.llm.common import read_table, saved
 from tallyspark.llm.queries import language_vocabulary
 
-# Short texts full of names and codes still score above this; text in an unknown language does not.
+# Text in none of the learned languages fits the even background far better than any of them, so its
+# score is next to nothing. Short texts full of names and codes still score above this.
 MIN_LANGUAGE_SCORE = 0.001
 
 
+def beside_other_columns(docs: DataFrame, used: list[str],
+                         change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``change``, which works on the columns ``used``, while all others have neutral names.
+
+    So columns that ``change`` adds never replace those of ``docs``, which come back as they were.
+    """
+    names = {c: c if c in used else f"column_{i}" for i, c in enumerate(docs.columns)}
+    changed = change(docs.select(*[F.col(f"`{c}`").alias(name) for c, name in names.items()]))
+    return changed.select(*[F.col(name).alias(c) for c, name in names.items()])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without letters or in none of the languages that the corpus is labelled in."""
     model = language_id.train(docs, language_vocabulary())
-    return language_id.identify(docs, model, *docs.columns).where(
-        (F.col("lang_pred") != language_id.UNDETERMINED)
-        & (F.col("score") >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    return beside_other_columns(docs, ["text"], lambda rows: language_id.identify(
+        rows, model, *rows.columns).where((F.col("lang_pred") != language_id.UNDETERMINED)
+                                          & (F.col("score") >= MIN_LANGUAGE_SCORE)))
 
 
 def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take lines that many sites share out of all documents but the first."""
-    return line_dedup.remove_boilerplate(docs).select(*docs.columns)
+    return beside_other_columns(docs, ["doc_id", "text", "source"], line_dedup.remove_boilerplate)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
