@@ -7,7 +7,7 @@ sessionization never puts one client's raw rows into a single window partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.snapshot import upper_character
@@ -146,3 +146,38 @@ def client_sessions(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
                  F.sum("n").cast("bigint").alias("requests"),
                  F.sum("b").cast("bigint").alias("bytes"))
             .select("remote_addr", "session_start", "session_end", "requests", "bytes"))
+
+
+def named_hour(object_name: Column) -> Column:
+    """The UTC hour in an object's name, as in ``stdout/2026/03/02/10:00:00_10:59:59_S0.json``; null
+    without a real date and hour."""
+    day = F.regexp_extract(object_name, "/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
+    hour = F.regexp_extract(F.substring_index(F.substring_index(object_name, "/", -1), ":00:00_", 1),
+                            "([0-9]{2})$", 1)
+    dated = F.contains(F.substring_index(object_name, "/", -1), F.lit(":00:00_"))
+    return F.when(dated, F.try_to_timestamp(F.concat_ws(" ", day, hour), F.lit("yyyy/MM/dd HH")))
+
+
+def export_coverage(keyed_rows: DataFrame, objects: DataFrame) -> DataFrame:
+    """Per hour, the log objects named for it and their accepted lines.
+
+    One row per hour from the first to the last that an object is named for, hours without objects
+    included: ``hour, objects, lines, misfiled`` (lines of another hour) and ``last_created_at``.
+    Objects without an hour in their name form one more row, with a null hour. Lines are counted per
+    object and hour before the listing is joined.
+    """
+    counts = keyed_rows.groupBy("object_name", F.date_trunc("hour", "time_local").alias("line_hour")).agg(
+        F.count(F.lit(1)).alias("n"))
+    named = objects.select("object_name", "created_at", named_hour(F.col("object_name")).alias("hour"))
+    per_object = (named.join(counts, "object_name", "left").groupBy("object_name", "created_at", "hour")
+                  .agg(F.sum("n").alias("lines"),
+                       F.sum(F.when(F.col("line_hour") != F.col("hour"), F.col("n"))).alias("misfiled")))
+    per_hour = per_object.groupBy("hour").agg(
+        F.count(F.lit(1)).alias("objects"), F.sum("lines").alias("lines"), F.sum("misfiled").alias("misfiled"),
+        F.max("created_at").alias("last_created_at"))
+    hours = named.agg(F.min("hour").alias("a"), F.max("hour").alias("b")).where("a is not null").select(
+        F.explode(F.sequence("a", "b", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    every = hours.unionByName(named.where("hour is null").select("hour").distinct())
+    count = lambda name: F.coalesce(per_hour[name], F.lit(0)).cast("bigint").alias(name)
+    return every.join(per_hour, every["hour"].eqNullSafe(per_hour["hour"]), "left").select(
+        every["hour"], count("objects"), count("lines"), count("misfiled"), "last_created_at")

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyspark.operators import access_logs as A
+from tallyspark.operators import endpoints
 from tallyspark.operators import traffic as TR
 from tallyspark.plans.log_jobs import accepted_stdout_rows
+from tallyspark.plans.spec_jobs import latest_specs
 from tallyspark.sources.tables import log_objects
 
 
@@ -50,3 +52,14 @@ def lateness_profile(spark: SparkSession, root: str) -> DataFrame:
 def hourly_status(spark: SparkSession, root: str) -> DataFrame:
     """Batch form of the streaming hourly status counts."""
     return TR.hourly_status(accepted_stdout_rows(spark, root))
+
+
+def export_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Which hours the exported access logs cover, by the times in their names."""
+    return TR.export_coverage(accepted_stdout_rows(spark, root, keyed=True),
+                              A.select_objects(log_objects(spark, root)))
+
+
+def endpoint_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per documented endpoint, and those that no document describes."""
+    return endpoints.endpoint_usage(accepted_stdout_rows(spark, root), latest_specs(spark, root))

@@ -281,7 +281,12 @@ def totals_before(events: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def inconsistent_rows(history: DataFrame, events: DataFrame) -> DataFrame:
-    """History rows whose count_all or max_digit no run at their stamp can have seen.
+    """History rows whose count_all or max_digit no run at their stamp can have seen."""
+    return judged_rows(history, events).where(F.col("problem").isNotNull())
+
+
+def judged_rows(history: DataFrame, events: DataFrame) -> DataFrame:
+    """All history rows with what a run at their stamp can have seen, and their ``problem`` if any.
 
     A stamp is a clock time rounded to the nearest minute, so a run saw at least the events up to
     30 seconds before it and at most those less than 30 seconds after it. problem says whether
@@ -300,11 +305,12 @@ def inconsistent_rows(history: DataFrame, events: DataFrame) -> DataFrame:
             CASE WHEN least_max IS NULL THEN {top} IS NULL OR {top} <= most_max
                  ELSE {top} BETWEEN least_max AND most_max END, false)""")
 
-    problem = (F.when(agrees("max_digit", "count_all"), "swapped")
+    problem = (F.when(F.col("current_timestamp").isNull() | agrees("count_all", "max_digit"), None)
+               .when(agrees("max_digit", "count_all"), "swapped")
                .when(F.col("count_all") < F.col("least_count"), "partial").otherwise("other"))
-    return (history.join(limits, "current_timestamp").where(~agrees("count_all", "max_digit"))
-            .select(*SNAPSHOT_HISTORY.names, "least_count", "most_count", "least_max", "most_max",
-                    problem.alias("problem")))
+    return history.join(limits, "current_timestamp", "left").select(
+        *SNAPSHOT_HISTORY.names, "least_count", "most_count", "least_max", "most_max",
+        problem.alias("problem"))
 
 
 # ---- backfill ----------------------------------------------------------------------------
