@@ -64,6 +64,11 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def toxicity_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """How well toxicity is told in each language, to see which ones lack labelled examples."""
+    return toxicity.recall_by_language(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text measures and keep decision of each document."""
     return quality.score_quality(read_table(spark, root, "documents"),

@@ -15,10 +15,11 @@ are: one clear insult counts, and so do several weaker ones.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -259,9 +260,10 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel,
-                   threshold: float = THRESHOLD) -> DataFrame:
-    """``doc_id, score, predicted`` for each document row, from its whole text alone.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """``doc_id``, the columns ``keep``, ``score`` and ``predicted`` for each document row, from its
+    whole text alone.
 
     ``score`` runs from 0 to 1, and ``predicted`` is 1 from ``threshold`` on. A null text counts
     as empty; an empty text has no toxic word and gets the score of harmless text. Repeated rows
@@ -280,4 +282,29 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel,
 
         return score
 
-    return add_from_text(docs, [F.col("doc_id").cast("long")], "score double, predicted int", start)
+    return add_from_text(docs, [F.col("doc_id").cast("long"), *map(F.col, keep)], "score double, predicted int", start)
+
+
+def recall_by_language(docs: DataFrame, labels: DataFrame, folds: int = 3) -> DataFrame:
+    """Recall and precision of the score on labelled documents, by language.
+
+    Documents are dealt to ``folds``, and each is judged by a model that has learned from the others
+    only. Returns ``lang, documents, labelled, toxic, flagged, hits, recall, precision`` with one row
+    per language, null among them. A share of nothing is null. Labels other than 0 and 1 do not count;
+    of two labels of one document the larger does.
+    """
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(folds))
+    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy(
+        F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
+    marked = saved(docs.select(F.col("doc_id").cast("long"), "lang", "text").join(known, "doc_id"),
+                   "labelled-documents")
+    judged = [score_toxicity(marked.where(part == fold), train(docs, known.where(part != fold)),
+                             keep=["lang", "toxic"]) for fold in range(folds)]
+    counts = functools.reduce(DataFrame.unionByName, judged).groupBy("lang").agg(
+        F.count("*").alias("labelled"), F.sum("toxic").alias("toxic"), F.sum("predicted").alias("flagged"),
+        F.sum(F.col("toxic") * F.col("predicted")).alias("hits"))
+    every = docs.groupBy("lang").agg(F.count("*").alias("documents"))
+    count = lambda name: F.coalesce(counts[name], F.lit(0)).alias(name)
+    return every.join(counts, every["lang"].eqNullSafe(counts["lang"]), "left").select(
+        every["lang"], "documents", *map(count, ("labelled", "toxic", "flagged", "hits"))).select(
+        "*", F.try_divide("hits", "toxic").alias("recall"), F.try_divide("hits", "flagged").alias("precision"))

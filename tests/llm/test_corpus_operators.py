@@ -330,6 +330,22 @@ def test_toxicity_of_held_out_documents(spark, data_dir, odd, nothing):
     assert toxicity.score_toxicity(nothing, model).count() == 0
 
 
+def test_recall_by_language_adds_up(spark, data_dir, nothing):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    extra = spark.createDataFrame([(-1, "plain text", "xx"), (-2, None, None)], "doc_id bigint, text string, lang string")
+    docs = docs.select("doc_id", "text", "lang").unionByName(extra)
+    labels = labels.select("doc_id", "toxic").unionByName(spark.createDataFrame([(-2, 1), (-9, 1)], "doc_id bigint, toxic int"))
+    got = toxicity.recall_by_language(docs, labels).collect()
+    marked = docs.join(labels.where("toxic in (0, 1)"), "doc_id")
+    expected = {r.lang: (r.n, r.t) for r in marked.groupBy("lang").agg(F.count("*").alias("n"), F.sum("toxic").alias("t")).collect()}
+    assert {r.lang: r.documents for r in got} == {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
+    assert {r.lang: (r.labelled, r.toxic) for r in got} == {"xx": (0, 0), **expected}
+    assert all(r.hits <= min(r.toxic, r.flagged) and r.recall == (r.hits / r.toxic if r.toxic else None) for r in got)
+    assert sum(r.hits for r in got) >= 0.6 * sum(r.toxic for r in got)
+    assert sum(r.hits for r in got) >= 0.8 * sum(r.flagged for r in got)
+    assert toxicity.recall_by_language(nothing, labels).count() == 0
+
+
 def test_spelled_out_words_are_joined():
     for gap in " _.-*/|+~":
         assert toxicity.text_words(f"You {gap.join('idiot')}, go") == ["you", "idiot", "go"]
