@@ -86,15 +86,16 @@ def text_groups(texts: Iterable[str]) -> Iterator[list[str]]:
 class WordTable:
     """Remembers a row of numbers for each word, as most words in a corpus come again."""
 
-    def __init__(self, measure: Callable[[list[str]], np.ndarray]):
-        """``measure`` gives the rows of new words, one per word."""
+    def __init__(self, measure: Callable[[list[str]], np.ndarray], remembered: int = REMEMBERED):
+        """``measure`` gives the rows of new words, one per word; ``remembered`` words are kept."""
         self.measure = measure
+        self.remembered = remembered
         self.places: dict[str, int] = {}
         self.values: np.ndarray | None = None
 
     def rows(self, words: list[str]) -> np.ndarray:
         """The rows of ``words``, in their order."""
-        if len(self.places) > REMEMBERED:
+        if len(self.places) > self.remembered:
             self.places, self.values = {}, None
         new = sorted(set(words) - self.places.keys())
         if new or self.values is None:
@@ -107,5 +108,5 @@ class WordTable:
 def sums_by_text(rows: np.ndarray, counts: list[int]) -> np.ndarray:
     """Sums of consecutive ``rows``, ``counts[i]`` of them for text ``i``."""
     totals = np.concatenate((np.zeros((1, rows.shape[1])), np.cumsum(rows, axis=0, dtype=float)))
-    ends = np.cumsum(counts)
-    return totals[ends] - totals[ends - np.asarray(counts)]
+    ends = np.cumsum(counts, dtype=np.int64)
+    return totals[ends] - totals[ends - np.asarray(counts, np.int64)]

@@ -1,16 +1,15 @@
 """Toxicity scores from a subsequence string kernel and a support vector machine.
 
-The kernel compares two words by the four-letter subsequences they share. Letters of a
-subsequence may have gaps between them, which cost weight, so an insult with inserted or left
-out characters stays close to its plain form. Landmark words span the kernel's space (Nyström
-approximation), and a linear support vector machine separates words there.
-
-It learns from the words of labelled documents, not from their sentences. Only some words of a
-toxic document make it toxic. So each word is an example of both labels, weighted by the toxic
-and the other documents that have it; only words that speak for one label end up far from the
-border. Harmless words that are toxic only together have no feature of their own. A document's
-score comes from how many words it has beyond several distances from the border, and how dense they
-are: one clear insult counts, and so do several weaker ones.
+The kernel compares two sentences by the four-letter subsequences that their words share. Letters
+of a subsequence may have gaps between them, which cost weight, so an insult with inserted or left
+out characters stays close to its plain form. Landmark words, each a sentence of its own, span the
+kernel's space (Nyström approximation), and a linear support vector machine separates the sentences
+of toxic documents from those of others there.
+
+Not every sentence of a toxic document is toxic, so documents, not sentences, weigh alike. The
+machine's margin is a sum over words. A document's score comes from how many of its sentences, and
+how many of its single words, lie beyond several distances from the border, and how dense they are:
+one clear insult counts, and so do several weaker ones.
 """
 
 from __future__ import annotations
@@ -34,16 +33,23 @@ from tallyspark.llm.common import (WordTable, add_from_text, bounded_batches, ha
 WORD = re.compile(r"\w+(?:[^\w\s]+\w+)*")
 # Single letters with one other character, a space or an underscore in every gap.
 SPELLED_OUT = re.compile(r"(?<![^\W_])[^\W_](?:(?:[^\w\s]|[ _])[^\W_](?![^\W_])){2,}")
+SENTENCE_END = re.compile(r"[.!?]+\s|[。！？\n]+")
+# Longer sentences, such as tables and lists, are cut into parts of this many words.
+SENTENCE_WORDS = 50
+SENTENCES_AT_ONCE = 256
 LETTERS = 32
 SPAN = 6
-DECAY = 0.6
-WORDS_AT_ONCE = 4_096
+DECAY = 0.4
+# Words whose place in the kernel's space a task remembers.
+PLACED_WORDS = 40_000
 # Words that tell labels apart, and the most common words.
-LANDMARKS = (200, 80)
+LANDMARKS = (400, 100)
 SAMPLE_PER_LABEL = 1_000
+# The sample is small but costly to learn from, so it is spread over this many files.
+SAMPLE_FILES = 32
 # How much all clean examples weigh against all toxic ones; common words then count as clean.
 CLEAN_WEIGHT = 2.0
-# Distances from the border, toxic side positive, beyond which words of a document are summed up.
+# Distances from the border, toxic side positive, beyond which sentences and words are summed up.
 LEVELS = np.array([-0.7, -0.3, 0.1, 0.5])
 THRESHOLD = 0.7
 # Places of a subsequence's letters after its first one, and the weight of its gaps.
@@ -51,10 +57,20 @@ SHAPES = [(shape, DECAY ** (shape[-1] - 3))
           for shape in itertools.combinations(range(1, SPAN), 3)]
 
 
-def text_words(text: str) -> list[str]:
-    """Lower-cased words; single letters in a row are joined into the word they spell."""
+def text_sentences(text: str) -> list[list[str]]:
+    """The lower-cased words of each sentence that has any.
+
+    Single letters in a row are joined into the word they spell.
+    """
     lowered = SPELLED_OUT.sub(lambda m: re.sub(r"[\W_]", "", m[0]), text.lower())
-    return WORD.findall(lowered)
+    sentences = map(WORD.findall, SENTENCE_END.split(lowered))
+    return [words[at:at + SENTENCE_WORDS] for words in sentences
+            for at in range(0, len(words), SENTENCE_WORDS)]
+
+
+def text_words(text: str) -> list[str]:
+    """The words of all sentences."""
+    return list(itertools.chain.from_iterable(text_sentences(text)))
 
 
 def letter_codes(words: list[str], length: int) -> np.ndarray:
@@ -100,10 +116,11 @@ class Landmarks:
         for places, features, weight in subsequences(words):
             for place, row in zip(places, features):
                 for feature in row:
-                    rows.setdefault(int(feature), np.zeros(len(words)))[place] += (
+                    rows.setdefault(int(feature), np.zeros(len(words), np.float32))[place] += (
                         weight / scale[place])
         self.features = np.array(sorted(rows), np.int64)
-        self.weights = np.array([rows[f] for f in self.features.tolist()]).reshape(-1, len(words))
+        self.weights = np.array([rows[f] for f in self.features.tolist()],
+                                np.float32).reshape(-1, len(words))
 
     def kernel(self, words: list[str]) -> np.ndarray:
         row_of = np.full(LETTERS ** 4, -1, np.int32)
@@ -117,24 +134,32 @@ class Landmarks:
         return out / norms(words)[:, None]
 
 
-def fit_svm(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, penalty: float = 1e-7,
-            steps: int = 12) -> np.ndarray:
+def fit_svm(sentences: DataFrame, size: int, penalty: float = 1e-7, steps: int = 12) -> np.ndarray:
     """A linear SVM with squared hinge loss by Newton steps; the last weight is the offset.
 
-    Each row of ``x`` is an example of both labels, as often as ``toxic`` and ``clean`` say.
+    ``sentences`` has the columns ``place`` (``size`` 32-bit floats), ``side`` (1 or -1) and
+    ``weight``. Tasks add up their part of each step, and only the sums come to the driver.
     """
-    w = np.zeros(x.shape[1] + 1)
+    w = np.zeros(size + 1)
     for _ in range(steps):
+        def sums(batches: Iterator[pd.DataFrame], w: np.ndarray = w) -> Iterator[pd.DataFrame]:
+            left, right = np.zeros((size + 1, size + 1)), np.zeros(size + 1)
+            for batch in batches:
+                x = np.frombuffer(b"".join(batch["place"]), np.float32).reshape(-1, size)
+                x = np.hstack((x, np.ones((len(x), 1), np.float32)))
+                side = batch["side"].to_numpy()
+                weight = batch["weight"].to_numpy() * (side * (x @ w) < 1)
+                left += (x * weight[:, None].astype(np.float32)).T @ x
+                right += x.T @ (side * weight)
+            yield pd.DataFrame({"left": [left.tobytes()], "right": [right.tobytes()]})
+
         left, right = penalty * np.eye(len(w)), np.zeros(len(w))
-        for at in range(0, len(x), WORDS_AT_ONCE):
-            part = x[at:at + WORDS_AT_ONCE]
-            part = np.hstack((part, np.ones((len(part), 1), x.dtype)))
-            margin = part @ w
-            up = toxic[at:at + WORDS_AT_ONCE] * (margin < 1)
-            down = clean[at:at + WORDS_AT_ONCE] * (margin > -1)
-            left += (part * (up + down)[:, None].astype(x.dtype)).T @ part
-            right += part.T @ (up - down)
-        w = np.linalg.solve(left, right)
+        for part in sentences.mapInPandas(sums, "left binary, right binary").collect():
+            left += np.frombuffer(part["left"]).reshape(left.shape)
+            right += np.frombuffer(part["right"])
+        before, w = w, np.linalg.solve(left, right)
+        if np.allclose(before, w, rtol=1e-3, atol=1e-3):
+            break
     return w
 
 
@@ -146,12 +171,16 @@ class ToxicityModel:
     offset: float
     curve: np.ndarray
 
-    def word_hits(self, words: list[str]) -> np.ndarray:
-        """How far each word lies beyond each of ``LEVELS``, at most 1."""
+    def margins(self, words: list[str]) -> np.ndarray:
+        """What each word adds to the margin of its sentence, as a column."""
         margin = np.zeros(len(words))
         for places, features, weight in subsequences(words):
             margin[places] += weight * self.table[features].sum(axis=1)
-        return np.clip((margin / norms(words) + self.offset)[:, None] - LEVELS, 0, 1)
+        return (margin / norms(words))[:, None]
+
+    def hits(self, margins: np.ndarray) -> np.ndarray:
+        """How far each word or sentence lies beyond each of ``LEVELS``, at most 1."""
+        return np.clip(margins + self.offset - LEVELS, 0, 1)
 
     def features(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Per document: strength of its hits, strength per word, and an offset."""
@@ -181,21 +210,39 @@ def telling_words(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
     return np.where(toxic > expected, ratio, 0.0)
 
 
-def fit_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray) -> tuple[np.ndarray, float]:
-    """Subsequence weights and offset, from the toxic and clean documents that have each word."""
+def choose_landmarks(words: list[str], toxic: np.ndarray, clean: np.ndarray) -> list[str]:
+    """Landmark words, from the numbers of toxic and clean documents that have each word."""
     telling = np.argsort(-telling_words(toxic, clean), kind="stable")
     common = np.argsort(-(toxic + clean), kind="stable")
     chosen = dict.fromkeys([*telling[:LANDMARKS[0]].tolist(), *common[:LANDMARKS[1]].tolist()])
-    landmarks = Landmarks([words[i] for i in chosen])
-    among = landmarks.kernel(landmarks.words)
+    return [words[i] for i in chosen]
+
+
+def fit_machine(sample: DataFrame, landmark_words: list[str]) -> tuple[np.ndarray, float]:
+    """Subsequence weights and offset, from the sentences of documents with their label ``toxic``."""
+    landmarks = Landmarks(landmark_words)
+    among = landmarks.kernel(landmark_words)
     values, vectors = np.linalg.eigh((among + among.T) / 2)
     root = (vectors[:, values > 1e-3] / np.sqrt(values[values > 1e-3])).astype(np.float32)
-    x = np.empty((len(words), root.shape[1]), np.float32)
-    for at in range(0, len(words), WORDS_AT_ONCE):
-        x[at:at + WORDS_AT_ONCE] = landmarks.kernel(words[at:at + WORDS_AT_ONCE]) @ root
-    w = fit_svm(x,
-                toxic / max(toxic.sum(), 1.0) / (1 + CLEAN_WEIGHT),
-                clean / max(clean.sum(), 1.0) * CLEAN_WEIGHT / (1 + CLEAN_WEIGHT))
+    documents = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    class_weight = {1: 1 / (1 + CLEAN_WEIGHT) / documents[1],
+                    0: CLEAN_WEIGHT / (1 + CLEAN_WEIGHT) / documents[0]}
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marks = Landmarks(landmark_words)
+        table = WordTable(lambda words: marks.kernel(words) @ root, PLACED_WORDS)
+        examples = ((sentence, 2.0 * toxic - 1, class_weight[toxic] / len(sentences))
+                    for batch in batches for text, toxic in zip(batch["text"], batch["toxic"])
+                    for sentences in [text_sentences(text)] for sentence in sentences)
+        for some in itertools.batched(examples, SENTENCES_AT_ONCE):
+            words, side, weight = zip(*some)
+            rows = sums_by_text(table.rows(list(itertools.chain(*words))), list(map(len, words)))
+            yield pd.DataFrame({"place": [r.tobytes() for r in rows.astype(np.float32)],
+                                "side": side, "weight": weight})
+
+    sentences = saved(sample.mapInPandas(place, "place binary, side double, weight double"),
+                      "toxicity-sentences")
+    w = fit_svm(sentences, root.shape[1])
     table = np.zeros(LETTERS ** 4, np.float32)
     table[landmarks.features] = landmarks.weights @ (root @ w[:-1])
     return table, float(w[-1])
@@ -203,18 +250,22 @@ def fit_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray) -> tuple
 
 def document_hits(model: ToxicityModel, table: WordTable,
                   texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Summed word hits and number of words of each text."""
-    words = [text_words(text) for text in texts]
-    counts = [len(w) for w in words]
-    return sums_by_text(table.rows([w for ws in words for w in ws]), counts), np.array(counts)
+    """Summed hits of words and of sentences, and the number of words of each text."""
+    split = [text_sentences(text) for text in texts]
+    lengths = [len(words) for sentences in split for words in sentences]
+    counts = [sum(map(len, sentences)) for sentences in split]
+    margins = table.rows([w for sentences in split for words in sentences for w in words])
+    of_words = sums_by_text(model.hits(margins), counts)
+    of_sentences = sums_by_text(model.hits(sums_by_text(margins, lengths)), list(map(len, split)))
+    return np.hstack((of_words, of_sentences)), np.array(counts)
 
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
     """Learn from documents whose ``labels.toxic`` is 0 or 1.
 
     About ``per_label`` documents of each label are used, chosen by a hash of their id. Their
-    word counts come to the driver, which fits the model. Without documents of both labels
-    every text scores 0.5.
+    word counts come to the driver, which chooses the landmarks; their sentences stay in tasks.
+    Without words in documents of both labels every text scores 0.5.
     """
     bounded_batches(docs.sparkSession)
     marked = labels.where("toxic in (0, 1) and doc_id is not null").select(
@@ -224,7 +275,8 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
         per_label / sizes.get(0, 1))
     chosen = marked.where(hash_share(F.col("doc_id")) < share)
     sample = saved(docs.where("text is not null").select(F.col("doc_id").cast("long"), "text")
-                   .join(F.broadcast(chosen), "doc_id"), "toxicity-sample")
+                   .join(F.broadcast(chosen), "doc_id").repartition(SAMPLE_FILES, "doc_id"),
+                   "toxicity-sample")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -238,15 +290,16 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
     rows = (sample.mapInPandas(count, "word string, toxic bigint, clean bigint").groupBy("word")
             .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toPandas()
             .sort_values("word"))
-    unfitted = np.zeros(2 * len(LEVELS) + 1)
+    unfitted = np.zeros(4 * len(LEVELS) + 1)
     if not rows["toxic"].sum() or not rows["clean"].sum():
         return ToxicityModel(np.zeros(LETTERS ** 4, np.float32), 0.0, unfitted)
-    model = ToxicityModel(*fit_machine(rows["word"].tolist(), rows["toxic"].to_numpy(float),
-                                       rows["clean"].to_numpy(float)), unfitted)
+    landmarks = choose_landmarks(rows["word"].tolist(), rows["toxic"].to_numpy(float),
+                                 rows["clean"].to_numpy(float))
+    model = ToxicityModel(*fit_machine(sample, landmarks), unfitted)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def hits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = WordTable(sent.value.word_hits)
+        table = WordTable(sent.value.margins)
         for batch in batches:
             sums, counts = document_hits(sent.value, table, batch["text"].tolist())
             yield pd.DataFrame({"toxic": batch["toxic"], "hits": list(sums), "words": counts})
@@ -273,7 +326,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     def start():
         learned = sent.value
-        table = WordTable(learned.word_hits)
+        table = WordTable(learned.margins)
 
         def score(texts: list[str]) -> list[tuple]:
             scores = [learned.scores(*document_hits(learned, table, group))

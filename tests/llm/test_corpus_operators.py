@@ -436,3 +436,24 @@ def test_leaks_equal_a_search_for_the_words_of_short_and_long_items(spark):
     clean = decontamination.without_leaks(table(docs), table(items).withColumnRenamed("doc_id", "item_id"))
     assert {r.doc_id for r in clean.collect()} == set(range(len(docs))) - {d for d, _ in expected}
     assert clean.columns == ["doc_id", "text", "leaked_id", "row"]
+
+
+def test_sentences_have_bounded_length():
+    assert toxicity.text_sentences("One two. 3.5 is a.b! \n\n...\nLast") == [
+        ["one", "two"], ["3.5", "is", "a.b"], ["last"]]
+    assert toxicity.text_sentences(" .\n") == []
+    assert list(map(len, toxicity.text_sentences("word " * 120))) == [50, 50, 20]
+
+
+def test_svm_separates_by_the_weighed_margin(spark):
+    import numpy as np
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(400, 3)).astype(np.float32)
+    side = np.where(points @ [1.0, -2.0, 0.5] > 0.3, 1.0, -1.0)
+    rows = [(p.tobytes(), float(s), 1 / 400) for p, s in zip(points, side)]
+    w = toxicity.fit_svm(spark.createDataFrame(rows, "place binary, side double, weight double"), 3)
+    assert (np.sign(points @ w[:3] + w[3]) == side).mean() > 0.97
+    # At the optimum the examples inside the margin pull equally, but for the slight penalty.
+    x = np.column_stack((points, np.ones(400)))
+    slack = np.maximum(0, 1 - side * (x @ w)) * side / 400
+    assert np.abs(x.T @ slack - 1e-7 * w).max() < 1e-3
