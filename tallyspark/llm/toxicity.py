@@ -33,7 +33,8 @@ from tallyspark.llm.common import (WordTable, add_from_text, bounded_batches, ha
 WORD = re.compile(r"\w+(?:[^\w\s]+\w+)*")
 # Single letters with one other character, a space or an underscore in every gap.
 SPELLED_OUT = re.compile(r"(?<![^\W_])[^\W_](?:(?:[^\w\s]|[ _])[^\W_](?![^\W_])){2,}")
-SENTENCE_END = re.compile(r"[.!?]+\s|[。！？\n]+")
+# Sentences end at these marks and at line ends.
+SENTENCE_ENDS = (". ", "! ", "? ", "。", "！", "？")
 # Longer sentences, such as tables and lists, are cut into parts of this many words.
 SENTENCE_WORDS = 50
 SENTENCES_AT_ONCE = 256
@@ -63,8 +64,9 @@ def text_sentences(text: str) -> list[list[str]]:
     Single letters in a row are joined into the word they spell.
     """
     lowered = SPELLED_OUT.sub(lambda m: re.sub(r"[\W_]", "", m[0]), text.lower())
-    sentences = map(WORD.findall, SENTENCE_END.split(lowered))
-    return [words[at:at + SENTENCE_WORDS] for words in sentences
+    for mark in SENTENCE_ENDS:
+        lowered = lowered.replace(mark, "\n")
+    return [words[at:at + SENTENCE_WORDS] for words in map(WORD.findall, lowered.split("\n"))
             for at in range(0, len(words), SENTENCE_WORDS)]
 
 
@@ -172,11 +174,12 @@ class ToxicityModel:
     curve: np.ndarray
 
     def margins(self, words: list[str]) -> np.ndarray:
-        """What each word adds to the margin of its sentence, as a column."""
+        """What each word adds to the margin of its sentence, and its own hits."""
         margin = np.zeros(len(words))
         for places, features, weight in subsequences(words):
             margin[places] += weight * self.table[features].sum(axis=1)
-        return (margin / norms(words))[:, None]
+        margin = (margin / norms(words))[:, None]
+        return np.hstack((margin, self.hits(margin)))
 
     def hits(self, margins: np.ndarray) -> np.ndarray:
         """How far each word or sentence lies beyond each of ``LEVELS``, at most 1."""
@@ -252,12 +255,15 @@ def document_hits(model: ToxicityModel, table: WordTable,
                   texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Summed hits of words and of sentences, and the number of words of each text."""
     split = [text_sentences(text) for text in texts]
-    lengths = [len(words) for sentences in split for words in sentences]
-    counts = [sum(map(len, sentences)) for sentences in split]
-    margins = table.rows([w for sentences in split for words in sentences for w in words])
-    of_words = sums_by_text(model.hits(margins), counts)
-    of_sentences = sums_by_text(model.hits(sums_by_text(margins, lengths)), list(map(len, split)))
-    return np.hstack((of_words, of_sentences)), np.array(counts)
+    sentences = list(itertools.chain.from_iterable(split))
+    lengths = np.fromiter(map(len, sentences), np.int64, len(sentences))
+    sums = np.zeros((0, 1 + len(LEVELS)))
+    if sentences:
+        rows = table.rows(list(itertools.chain.from_iterable(sentences)))
+        sums = np.add.reduceat(rows, np.cumsum(lengths) - lengths, axis=0)
+    per_sentence = np.column_stack((sums[:, 1:], model.hits(sums[:, :1]), lengths))
+    totals = sums_by_text(per_sentence, list(map(len, split)))
+    return totals[:, :-1], totals[:, -1]
 
 
 def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> ToxicityModel:
@@ -302,7 +308,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
         table = WordTable(sent.value.margins)
         for batch in batches:
             sums, counts = document_hits(sent.value, table, batch["text"].tolist())
-            yield pd.DataFrame({"toxic": batch["toxic"], "hits": list(sums), "words": counts})
+            yield pd.DataFrame({"toxic": batch["toxic"], "hits": list(sums), "words": counts.astype(int)})
 
     seen = sample.mapInPandas(hits, "toxic int, hits array<double>, words bigint").toPandas()
     # The sample holds the labels in equal parts; weights restore their real shares.
