@@ -38,6 +38,8 @@ SENTENCE_ENDS = (". ", "! ", "? ", "。", "！", "？")
 # Longer sentences, such as tables and lists, are cut into parts of this many words.
 SENTENCE_WORDS = 50
 SENTENCES_AT_ONCE = 256
+# Each task of a training step sends a matrix of about 2 MB to the driver.
+STEP_TASKS = 4
 LETTERS = 32
 SPAN = 6
 DECAY = 0.4
@@ -156,7 +158,7 @@ def fit_svm(sentences: DataFrame, size: int, penalty: float = 1e-7, steps: int =
             yield pd.DataFrame({"left": [left.tobytes()], "right": [right.tobytes()]})
 
         left, right = penalty * np.eye(len(w)), np.zeros(len(w))
-        for part in sentences.mapInPandas(sums, "left binary, right binary").collect():
+        for part in sentences.coalesce(STEP_TASKS).mapInPandas(sums, "left binary, right binary").collect():
             left += np.frombuffer(part["left"]).reshape(left.shape)
             right += np.frombuffer(part["right"])
         before, w = w, np.linalg.solve(left, right)
