@@ -4,6 +4,9 @@ Letters are hashed to a few symbols, so that one changed letter can take few for
 edit away from a reduced word are generated and joined with the reduced vocabulary; an edit of the
 word itself is at most one edit of its reduced form, so no pair is missed. Pairs that meet are
 verified on the words as they are written.
+
+All joins are merge joins. Spark takes the generated strings to be as few as the words they come from,
+and would otherwise send all of them through the driver.
 """
 
 from __future__ import annotations
@@ -132,7 +135,7 @@ def near_words(words: DataFrame) -> DataFrame:
                     names=["word", "reduced"])
 
     edited = words.select("word", "n").mapInArrow(generate, "word string, reduced bigint")
-    return (edited.join(reduced, "reduced")
+    return (edited.join(reduced.hint("merge"), "reduced")
             .where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n"))
 
 
@@ -145,7 +148,7 @@ def last_forms(forms: DataFrame) -> DataFrame:
     chains = forms.select("word", F.col("form").alias("root"))
     while True:
         further = chains.select(F.col("word").alias("root"), F.col("root").alias("further"))
-        moved = saved(chains.join(further, "root", "left").select(
+        moved = saved(chains.join(further.hint("merge"), "root", "left").select(
             "word", F.coalesce("further", "root").alias("root"), "further"), "spelling-roots")
         if moved.where("further is not null").isEmpty():
             return chains
@@ -167,10 +170,10 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
         F.count("*").alias("n_near"),
         F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     larger = -F.col("best.less") >= 2 * F.col("n")
-    found = saved(words.join(best, "word", "left").select(
+    found = saved(words.join(best.hint("merge"), "word", "left").select(
         "word", F.when(larger, F.col("best.near")).alias("form"), "n",
         F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(larger, -F.col("best.less")).alias("form_n")), "spelling-forms")
     roots = last_forms(found.where("form is not null"))
-    return found.join(roots, "word", "left").select(
+    return found.join(roots.hint("merge"), "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

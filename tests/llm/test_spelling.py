@@ -47,3 +47,13 @@ def test_variants_equal_a_comparison_of_all_words(spark, monkeypatch):
     monkeypatch.setattr(spelling, "SYMBOLS", 2)
     assert set(map(tuple, spelling.spelling_variants(docs).collect())) == set(rows)
     assert spelling.spelling_variants(docs.limit(0)).count() == 0
+
+
+def test_no_join_sends_words_through_the_driver(spark, capsys):
+    docs = spark.createDataFrame([("house " * 9 + "houses " * 3,)], "text string")
+    words = spelling.word_counts(docs)
+    for rows in (spelling.near_words(words), spelling.spelling_variants(docs)):
+        capsys.readouterr()
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
