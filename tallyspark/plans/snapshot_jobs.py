@@ -318,12 +318,12 @@ def judged_rows(history: DataFrame, events: DataFrame) -> DataFrame:
 def backfill_history(events: DataFrame) -> DataFrame:
     """The snapshot as it stood at every 5-minute tick, judged by each row's insert time.
 
-    Plan: rows are pre-aggregated to (first tick at or after insert, character); each
-    character is expanded over the ticks from its first one to the last (the output grid,
-    generated per character, not by a join); running sums come from a window per character
-    over those tick rows, and the table-wide running count and maximum from a window over
-    the per-tick totals (one row per tick), joined back on the tick. The pre-aggregated rows
-    are checkpointed, so the events are read once.
+    Plan: rows are pre-aggregated to (first tick at or after insert, character). A character's
+    sum changes only at these ticks, so running sums come from a window over these rows alone,
+    and each row is then repeated for the ticks up to the character's next one, without another
+    shuffle. The table-wide running count and maximum come from a window over the per-tick totals
+    (one row per tick), broadcast to the repeated rows. The pre-aggregated rows are checkpointed,
+    so the events are read once.
     """
     checkpoint_root(events.sparkSession)
     step = TICK_SECONDS * 1_000_000
@@ -334,27 +334,25 @@ def backfill_history(events: DataFrame) -> DataFrame:
                           F.max("random_digit").alias("m"))
                      .checkpoint())
     last_tick = per_tick_char.agg(F.max("tick")).scalar()
-    firsts = per_tick_char.groupBy("character").agg(F.min("tick").alias("first_tick"))
-    grid = firsts.select(
-        "character",
-        F.explode(F.sequence("first_tick", last_tick, F.expr("INTERVAL 5 MINUTES"))).alias("tick"))
-    by_char = Window.partitionBy("character").orderBy("tick").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    new = per_tick_char.select(F.col("tick").alias("t"), F.col("character").alias("c"), "s")
-    running = (grid.join(new, (grid.tick == new.t) & grid.character.eqNullSafe(new.c), "left")
-               .select("tick", "character", F.sum("s").over(by_char).alias("sum_digits")))
+    apart = F.expr("INTERVAL 5 MINUTES")
+    by_char = Window.partitionBy("character").orderBy("tick")
+    sums = per_tick_char.where(F.col("tick").isNotNull()).select(
+        "character", "tick", F.lead("tick").over(by_char).alias("next_tick"),
+        F.sum("s").over(by_char.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("sum_digits"))
+    last_same = F.coalesce(F.col("next_tick") - apart, last_tick)
+    running = sums.select("character", "sum_digits", F.explode(F.sequence("tick", last_same, apart)).alias("tick"))
     totals = per_tick_char.groupBy("tick").agg(F.sum("n").alias("n"), F.max("m").alias("m"))
     by_tick = Window.orderBy("tick").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     tick_totals = totals.select("tick", F.sum("n").over(by_tick).alias("count_all"),
                                 F.max("m").over(by_tick).alias("max_digit"))
     # Ticks with no new rows carry the previous totals forward.
     ticks = per_tick_char.agg(F.min("tick").alias("lo"), F.max("tick").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 5 MINUTES"))).alias("tick"))
+        F.explode(F.sequence("lo", "hi", apart)).alias("tick"))
     carried = (ticks.join(tick_totals, "tick", "left")
                .select("tick",
                        F.last("count_all", ignorenulls=True).over(by_tick).alias("count_all"),
                        F.last("max_digit", ignorenulls=True).over(by_tick).alias("max_digit")))
-    return (running.join(carried, "tick")
+    return (running.join(F.broadcast(carried), "tick")
             .select(F.col("tick").alias("current_timestamp"), "character", "sum_digits",
                     F.col("count_all").cast("bigint"), "max_digit"))
 

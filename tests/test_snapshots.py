@@ -158,3 +158,13 @@ def test_missed_and_duplicate_ticks(spark):
     assert missed == [base + dt.timedelta(minutes=10), base + dt.timedelta(minutes=15)]
     dup = SJ.duplicate_runs_of(hist).collect()
     assert [(r.tick, r.runs, r.rows) for r in dup] == [(base + dt.timedelta(minutes=5), 2, 2)]
+
+
+def test_backfill_repeats_rows_after_its_windows_only(spark, capsys):
+    rows = [("a", 1, dt.datetime(2026, 3, 2)), ("b", 2, dt.datetime(2026, 3, 9))]
+    ev = spark.createDataFrame(rows, "random_character string, random_digit bigint, inserted_at timestamp")
+    history = SJ.backfill_history(ev)
+    capsys.readouterr()
+    history.explain()
+    plan = capsys.readouterr().out
+    assert 0 < plan.index("Generate explode") < plan.index("Window ")
