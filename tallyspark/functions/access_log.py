@@ -67,28 +67,39 @@ def envelope_array(text: Column | str) -> Column:
     return F.call_function("try_parse_json", F.concat(F.lit("["), _c(text), F.lit("\n," + mark + "]")))
 
 
-def envelope_verdict(text: Column | str, wrapped: Column | str) -> dict[str, Column]:
-    """Third stage, over materialized ``text`` and ``wrapped``: payload and problem.
+def _single(wrapped: Column) -> Column:
+    return ((F.call_function("try_variant_get", wrapped, F.lit("$[1]"), F.lit("string")) == F.lit(END_MARK))
+            & F.call_function("try_variant_get", wrapped, F.lit("$[2]")).isNull())
+
+
+def _is_string(value: Column) -> Column:
+    return F.call_function("schema_of_variant", value) == F.lit("STRING")
+
+
+def envelope_payload(text: Column | str, wrapped: Column | str) -> Column:
+    """The payload of a good envelope, else NULL.
 
     Good envelopes: valid UTF-8, exactly one JSON object with only JSON white space around
     it, whose textPayload (last one wins on repeats) is a JSON string.
     """
+    value = F.call_function("try_variant_get", _c(wrapped), F.lit("$[0].textPayload"))
+    return F.when(_c(text).isNotNull() & _single(_c(wrapped)) & _is_string(value),
+                  F.call_function("variant_get", value, F.lit("$"), F.lit("string")))
+
+
+def envelope_problem(text: Column | str, wrapped: Column | str, payload: Column | str) -> Column:
+    """The first problem of an envelope, NULL when it has a payload; only the others are examined."""
     t, w = _c(text), _c(wrapped)
-    single = ((F.call_function("try_variant_get", w, F.lit("$[1]"), F.lit("string")) == F.lit(END_MARK))
-              & F.call_function("try_variant_get", w, F.lit("$[2]")).isNull())
     value = F.call_function("try_variant_get", w, F.lit("$[0].textPayload"))
     is_object = F.call_function(
         "schema_of_variant", F.call_function("try_variant_get", w, F.lit("$[0]"))).startswith("OBJECT")
-    is_string = F.call_function("schema_of_variant", value) == F.lit("STRING")
-    problem = (F.when(t.isNull(), F.lit("invalid_utf8"))
-               .when(w.isNull() | ~single, F.lit("invalid_json"))
-               .when(value.isNotNull(), F.when(is_string, F.lit(None).cast("string"))
-                     .otherwise(F.lit("payload_not_string")))
-               .when(is_object, F.lit("no_payload"))
-               .otherwise(F.lit("invalid_json")))
-    payload = F.when(t.isNotNull() & single & is_string,
-                     F.call_function("variant_get", value, F.lit("$"), F.lit("string")))
-    return {"payload": payload, "problem": problem}
+    return (F.when(_c(payload).isNotNull(), F.lit(None).cast("string"))
+            .when(t.isNull(), F.lit("invalid_utf8"))
+            .when(w.isNull() | ~_single(w), F.lit("invalid_json"))
+            .when(value.isNotNull(), F.when(_is_string(value), F.lit(None).cast("string"))
+                  .otherwise(F.lit("payload_not_string")))
+            .when(is_object, F.lit("no_payload"))
+            .otherwise(F.lit("invalid_json")))
 
 
 def insert_id(wrapped: Column | str) -> Column:
@@ -107,15 +118,26 @@ def matches_grammar(payload: Column | str) -> Column:
 _SEPARATOR = "\u0001"
 
 
-def grammar_fields(payload: Column | str) -> Column:
-    """The 11 captured texts as an array (meaningful only where matches_grammar holds)."""
+def joined_fields(payload: Column | str) -> Column:
+    """The 11 captured texts with separators between them, in the regex pass that also tests the
+    payload: one that does not match stays as it is. NULL for payloads that hold a separator."""
     p = _c(payload)
-    joined = F.regexp_replace(p, ACCESS_LOG_PATTERN,
-                              _SEPARATOR.join(f"${i + 1}" for i in range(len(FIELD_NAMES))))
-    fast = F.split(joined, _SEPARATOR, -1)
+    groups = _SEPARATOR.join(f"${i + 1}" for i in range(len(FIELD_NAMES)))
+    return F.when(F.instr(p, _SEPARATOR) == 0, F.regexp_replace(p, ACCESS_LOG_PATTERN, groups))
+
+
+def joined_matches(payload: Column | str, joined: Column | str) -> Column:
+    """Whether the payload matches the grammar, given its ``joined_fields``."""
+    j = _c(joined)
+    return F.when(j.isNotNull(), F.instr(j, _SEPARATOR) > 0).otherwise(matches_grammar(payload))
+
+
+def grammar_fields(payload: Column | str, joined: Column | str) -> Column:
+    """The 11 captured texts as an array (meaningful only where the payload matches)."""
+    p, j = _c(payload), _c(joined)
     slow = F.array(*[F.regexp_extract(p, ACCESS_LOG_PATTERN, i + 1)
                      for i in range(len(FIELD_NAMES))])
-    return F.when(F.instr(p, _SEPARATOR) == 0, fast).otherwise(slow)
+    return F.when(j.isNotNull(), F.split(j, _SEPARATOR, -1)).otherwise(slow)
 
 
 def parse_integer(text: Column | str) -> Column:

@@ -52,10 +52,11 @@ def envelopes(lines: DataFrame, with_id: bool = False, with_blank: bool = False)
     keys = ["object_name", "line_no"]
     decoded = staged(lines if with_blank else drop_blank_lines(lines), keys, text=AL.decoded_text("line"))
     wrapped = staged(decoded, keys + ["text"], wrapped=AL.envelope_array("text"))
-    verdict = AL.envelope_verdict("text", "wrapped")
+    opened = staged(wrapped, keys + ["text", "wrapped"], payload=AL.envelope_payload("text", "wrapped"))
+    verdict = {"payload": F.col("payload"), "problem": AL.envelope_problem("text", "wrapped", "payload")}
     if with_id:
         verdict["insert_id"] = AL.insert_id("wrapped")
-    return staged(wrapped, keys, raw=F.col("text"), **verdict)
+    return staged(opened, keys, raw=F.col("text"), **verdict)
 
 
 def unwrap_payload(lines: DataFrame) -> DataFrame:
@@ -73,9 +74,10 @@ def envelope_problems(lines: DataFrame) -> DataFrame:
 def extract_fields(payloads: DataFrame) -> DataFrame:
     """Adds ``matched`` and the 11 captured texts (NULL when not matched) to payload rows."""
     keep = [c for c in payloads.columns]
-    tested = staged(payloads, keep, matched=AL.matches_grammar("payload"))
+    joined = staged(payloads, keep, joined=AL.joined_fields("payload"))
+    tested = joined.withColumn("matched", AL.joined_matches("payload", "joined"))
     split = staged(tested, keep + ["matched"],
-                   groups=F.when(F.col("matched"), AL.grammar_fields("payload")))
+                   groups=F.when(F.col("matched"), AL.grammar_fields("payload", "joined")))
     return split.select(*keep, "matched",
                         *[F.col("groups")[i].alias(n) for i, n in enumerate(AL.FIELD_NAMES)])
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from tallyspark.functions import access_log as AL
 from tallyspark.operators import access_logs as A
 from tallyspark.operators import snapshots as S
 from tallyspark.plans import log_jobs, report_jobs
@@ -46,6 +47,17 @@ def test_lines_are_text_only_if_they_are_strict_utf8(spark):
     assert sorted(r.line_no for r in A.drop_blank_lines(rows).collect()) == [0, *range(2, len(lines))]
 
 
+def test_one_pass_tests_and_splits_payloads(spark):
+    """Made-up payloads, two of them with the character that separates fields during the split."""
+    payloads = [request(), request(agent="a\u0001b"), "no request", "no\u0001request", None]
+    rows = spark.createDataFrame(list(enumerate(payloads)), "line_no bigint, payload string")
+    joined = rows.select("line_no", "payload", AL.joined_fields("payload").alias("joined"))
+    assert [r.joined is None for r in joined.orderBy("line_no").collect()] == [False, True, False, True, True]
+    got = {r.line_no: (r.matched, r.status_text, r.http_user_agent) for r in A.extract_fields(rows).collect()}
+    assert got == {0: (True, "200", "ua"), 1: (True, "200", "a\u0001b"), 2: (False, None, None),
+                   3: (False, None, None), 4: (None, None, None)}
+
+
 def test_union_keeps_every_copy_of_a_repeated_line(spark, scratch):
     same, other = envelope(request()), envelope(request("/b"))
     store(spark, scratch, [("stdout/a", 1, same), ("stdout/a", 2, same), ("stdout/b", 1, same), ("stdout/b", 2, other),
